@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,8 +16,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
     Reliable checkpoints and the jobs' own output tables go there, so they
-    survive the loss of an executor. The folder is read from the session and
-    never invented here.
+    survive the loss of an executor. The folder is read from the session; only
+    a local-mode session, whose executors share one disk, gets a scratch one.
     """
     sc = spark.sparkContext
     configured = sc.getConf().get("spark.checkpoint.dir", None)
@@ -27,6 +28,10 @@ def checkpoint_root(spark: SparkSession) -> str:
     current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if sc.master.startswith("local"):
+        # A single-machine session: every executor thread shares this disk.
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="sortie-ck-"))
+        return sc.getCheckpointDir().rstrip("/")
     raise RuntimeError(
         "no checkpoint folder: set spark.checkpoint.dir to a folder every "
         "executor can reach (for example on the cluster's shared file system)"
