@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from sortie.config import DEFAULT_THRESHOLDS, EVENT_FAIL, SENSOR_COLUMNS, TELEMETRY_COLUMNS, Thresholds
 from sortie.functions import columns as C
-from sortie.runtime import broadcast_if_small
 
 
 def normalize_samples(telemetry: DataFrame) -> DataFrame:
@@ -60,9 +59,9 @@ def failure_latch(
 
     ``trigger`` defaults to ``event == 'FAIL'`` and ``reason`` to the row's
     ``fail_reason`` (NULL read as ``""``). The latch time and reason are found
-    with one hash-partial aggregate per session and joined back; the latch
-    table has one row per failed session and is broadcast only when small, so
-    a hot session never lands in a single task.
+    with one aggregate per session over the trigger rows and joined back;
+    Spark's adaptive execution broadcasts the latch table when its measured
+    size is small and otherwise splits a hot session's partition.
     """
     trigger = C.is_fail() if trigger is None else F.coalesce(trigger, F.lit(False))
     reason = F.coalesce(F.col("fail_reason"), F.lit("")) if reason is None else F.coalesce(reason, F.lit(""))
@@ -71,7 +70,7 @@ def failure_latch(
         .groupBy(*keys)
         .agg(F.min("t_s").alias("_latch_t"), F.min(F.struct(F.col("t_s"), reason.alias("r")))["r"].alias("_latch_reason"))
     )
-    joined = telemetry.join(broadcast_if_small(latches), list(keys), "left")
+    joined = telemetry.join(latches, list(keys), "left")
     latched = F.col("_latch_t").isNotNull() & (F.col("t_s") >= F.col("_latch_t"))
     out_cols = []
     for c in telemetry.columns:
