@@ -135,8 +135,13 @@ def session_telemetry(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def worst_session_drilldown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Non-OK samples in the focus window of each view's worst session."""
+    return default_drilldown(spark, data_dir, fleet_plans.kept_sessions(spark, data_dir))
+
+
+def default_drilldown(spark: SparkSession, data_dir: str, kept: DataFrame) -> DataFrame:
+    """What the dashboard opens by default for each view: its worst session's important samples."""
     telemetry = tables.telemetry_samples(spark, data_dir)
-    worst = FL.view_worst_sessions(fleet_plans.kept_sessions(spark, data_dir), 1).select("view_id", "session_id")
+    worst = FL.view_worst_sessions(kept, 1).select("view_id", "session_id")
     bounds = sessions.session_time_bounds(telemetry)
     windows = DD.focus_windows(bounds).join(worst, "session_id", "inner")
     windows = reliable_checkpoint(

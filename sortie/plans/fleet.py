@@ -224,3 +224,43 @@ SELECT view_id, worst_rank::INTEGER AS worst_rank, """
     + ", ".join(VIEW_WORST_COLUMNS)
     + f" FROM r WHERE worst_rank <= {WORST_N_VIEW}"
 )
+
+
+def fleet_dashboard(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every dashboard panel for every saved view, as one long table.
+
+    The scored fleet is computed and classed once; each panel (KPIs, class
+    distribution, root causes, median time to failure, correlations, score
+    histogram, trend, worst sessions, default drill-down) is a DataFrame over
+    the same kept sessions. Rows are ``(view_id, panel, row)`` with ``row``
+    the panel row as JSON text. Each panel is also written as Parquet under
+    ``<out>/<panel>`` when ``out_dir`` is given.
+    """
+    from sortie.plans import drilldown as drill  # the drill-down plans import this module
+
+    fleet = reliable_checkpoint(scoring.scored_fleet(spark, data_dir))
+    views = tables.fleet_views(spark, data_dir)
+    kept = reliable_checkpoint(FL.apply_views(fleet, views))
+    worst = FL.view_worst_sessions(kept, WORST_N_VIEW).select(
+        "view_id", F.col("worst_rank").cast("int").alias("worst_rank"), *VIEW_WORST_COLUMNS
+    )
+    panels = {
+        "kpis": FL.fleet_kpis(kept, views),
+        "risk_distribution": FL.risk_distribution(kept),
+        "failure_reason_share": FL.failure_reason_share(kept),
+        "median_ttf_by_reason": FL.median_ttf_by_reason(kept),
+        "failure_correlation": FL.failure_correlation(kept),
+        "score_histogram": FL.score_histogram(kept),
+        "rolling_failure_rate": FL.rolling_failure_rate(kept),
+        "worst_sessions": worst,
+        "default_drilldown": drill.default_drilldown(spark, data_dir, kept),
+    }
+    out = None
+    for name, df in panels.items():
+        if out_dir:
+            df.write.mode("overwrite").parquet(f"{out_dir}/{name}")
+        rows = df.select(
+            "view_id", F.lit(name).alias("panel"), F.to_json(F.struct(*[c for c in df.columns if c != "view_id"])).alias("row")
+        )
+        out = rows if out is None else out.unionByName(rows)
+    return out
