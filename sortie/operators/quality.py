@@ -69,3 +69,42 @@ def manifest_reconciliation(telemetry: DataFrame, manifest_table: DataFrame) ->
         status.alias("status"),
     )
 
+
+
+def sample_coverage(telemetry: DataFrame) -> DataFrame:
+    """Per session: how much of its time span carries samples, and how many rows repeat.
+
+    Features are shares of rows, so a session with missing seconds or repeated
+    rows weighs time unevenly; this report shows by how much. Columns:
+    ``t_min``, ``t_max``, ``span_s`` (``t_max - t_min + 1``),
+    ``sampled_seconds``, ``missing_seconds``, ``gap_runs`` (runs of missing
+    seconds inside the span), ``rows_total``, ``repeated_rows`` and
+    ``coverage`` (``sampled_seconds / span_s``).
+
+    Work is keyed on ``(session_id, t_s)`` until the last combine, so a hot
+    session spreads over all tasks. A gap run starts after every sampled
+    second whose next second has no sample, except the last one.
+    """
+    per_second = telemetry.groupBy("session_id", "t_s").agg(F.count(F.lit(1)).alias("_c"))
+    followed = per_second.select("session_id", (F.col("t_s") - 1).alias("t_s"), F.lit(True).alias("_followed"))
+    marked = per_second.join(followed, ["session_id", "t_s"], "left")
+    agg = marked.groupBy("session_id").agg(
+        F.min("t_s").alias("t_min"),
+        F.max("t_s").alias("t_max"),
+        F.count(F.lit(1)).alias("sampled_seconds"),
+        F.count_if(F.col("_followed").isNull()).alias("_ends"),
+        F.sum("_c").cast("bigint").alias("rows_total"),
+    )
+    span = F.col("t_max") - F.col("t_min") + 1
+    return agg.select(
+        "session_id",
+        "t_min",
+        "t_max",
+        span.alias("span_s"),
+        "sampled_seconds",
+        (span - F.col("sampled_seconds")).alias("missing_seconds"),
+        (F.col("_ends") - 1).alias("gap_runs"),
+        "rows_total",
+        (F.col("rows_total") - F.col("sampled_seconds")).alias("repeated_rows"),
+        (F.col("sampled_seconds") / span).alias("coverage"),
+    )

@@ -83,17 +83,20 @@ def important_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def window_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Export each served request's important rows as its own CSV file.
 
-    Files go to ``<out>/request_id=<id>/`` (one file per request, so requests
-    whose names coincide never overwrite each other), rows in ``t_s`` order,
-    with a header and the eight reviewer columns. Returns the file name of
-    each request and its row count.
+    Files go to ``<out>/request_id=<id>/`` (one folder per request, so
+    requests whose names coincide never overwrite each other), rows in
+    ``t_s`` order, with a header and the eight reviewer columns. Rows are
+    range-partitioned on ``(request_id, t_s)``: a request with a very long
+    window is written by several tasks as consecutive part files of its
+    folder instead of by one task. Returns the file name of each request and
+    its row count.
     """
     out = out_dir or output_dir(spark, "window_export")
     telemetry, served = served_requests(spark, data_dir)
     sliced = DD.slice_windows(telemetry, served, ("request_id", "only_important"), materialized=True)
     rows = reliable_checkpoint(DD.important_rows(sliced, F.col("only_important")))
     (
-        rows.repartition("request_id")
+        rows.repartitionByRange("request_id", "t_s")
         .sortWithinPartitions("request_id", "t_s")
         .write.mode("overwrite")
         .partitionBy("request_id")

@@ -36,6 +36,11 @@ def key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.key_violations(tables.telemetry_samples(spark, data_dir))
 
 
+def sample_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per session: sampled and missing seconds of its span, gap runs and repeated rows."""
+    return quality.sample_coverage(tables.telemetry_samples(spark, data_dir))
+
+
 def manifest_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per listed session entry of every manifest."""
     return manifests.manifest_entries(tables.flight_manifests(spark, data_dir))
@@ -123,6 +128,15 @@ KEY_VIOLATIONS_SQL = """WITH d AS (
 SELECT session_id, t_s, sum(c)::BIGINT AS copies, count(*)::BIGINT AS distinct_rows
 FROM d GROUP BY session_id, t_s HAVING sum(c) > 1"""
 
+# Gap runs counted from each sampled second's predecessor, a method independent of the job's.
+SAMPLE_COVERAGE_SQL = """WITH s AS (SELECT session_id, t_s, count(*) AS c FROM telemetry_samples GROUP BY 1, 2),
+g AS (SELECT *, t_s - lag(t_s) OVER (PARTITION BY session_id ORDER BY t_s) AS step FROM s)
+SELECT session_id, min(t_s) AS t_min, max(t_s) AS t_max, max(t_s) - min(t_s) + 1 AS span_s,
+  count(*) AS sampled_seconds, max(t_s) - min(t_s) + 1 - count(*) AS missing_seconds,
+  count_if(step > 1) AS gap_runs, sum(c)::BIGINT AS rows_total, sum(c)::BIGINT - count(*) AS repeated_rows,
+  count(*)::DOUBLE / (max(t_s) - min(t_s) + 1) AS coverage
+FROM g GROUP BY session_id"""
+
 MANIFEST_ENTRIES_SQL = """SELECT batch_id, (pos - 1)::INTEGER AS position, e.session_id, e.duration_s::BIGINT AS duration_s,
   e.file, generated_at
 FROM (SELECT batch_id, generated_at, unnest(sessions) AS e, generate_subscripts(sessions, 1) AS pos

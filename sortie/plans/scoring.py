@@ -21,6 +21,7 @@ from sortie.config import (
     Thresholds,
     Weights,
 )
+from sortie.operators import fleet as FL
 from sortie.operators import ordering, scoring, sessions
 from sortie.operators.ordering import RiskCalibration
 from sortie.runtime import output_dir, reliable_checkpoint
@@ -254,6 +255,11 @@ def risk_classes_custom_fractions(
     )
 
 
+def reason_by_risk_class(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Failure reasons inside each risk class: count, share, mean time to failure, worst score."""
+    return FL.reason_by_risk_class(scored_fleet(spark, data_dir, with_stamps=False))
+
+
 def approx_risk_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Class boundary scores from a quantile sketch, for fleets too large to sort."""
     scored = reliable_checkpoint(scored_metrics(tables.telemetry_samples(spark, data_dir)).select("reliability_score"))
@@ -408,3 +414,11 @@ RISK_CLASSES_CUSTOM_FRACTIONS_SQL = (
     + " SELECT session_id, reliability_score, class_rank, risk_class, risk_threshold_high,"
     " risk_threshold_medium FROM fleet"
 )
+REASON_BY_RISK_CLASS_SQL = (
+    "WITH "
+    + scored_fleet_sql(stamped=False)
+    + """ SELECT risk_class, fail_reason, count(*)::BIGINT AS failures,
+  count(*)::DOUBLE / sum(count(*)) OVER (PARTITION BY risk_class) AS share,
+  avg(time_to_first_fail_s) AS mttf_s, min(reliability_score) AS worst_score
+FROM fleet WHERE had_fail = 1 GROUP BY risk_class, fail_reason"""
+)

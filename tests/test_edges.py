@@ -140,3 +140,31 @@ def test_key_violations_count_nan_and_null_as_equal(spark):
     df = spark.createDataFrame(rows, "session_id STRING, t_s BIGINT, voltage_v DOUBLE, temp_c DOUBLE, event STRING")
     got = sorted(tuple(r) for r in quality.key_violations(df).collect())
     assert got == [("S1", 1, 2, 1), ("S1", 2, 2, 2)]
+
+
+def test_sample_coverage_gaps_and_repeats(spark):
+    schema = (
+        "session_id STRING, t_s BIGINT, voltage_v DOUBLE, current_a DOUBLE, temp_c DOUBLE, cpu_load_pct DOUBLE, "
+        "link_q DOUBLE, event STRING, fail_reason STRING"
+    )
+    base = (15.0, 5.0, 40.0, 30.0, 0.9, "OK", None)
+    seconds = {
+        "A": [0, 1, 2, 3],  # full span
+        "B": [0, 1, 1, 1, 5, 6, 9],  # two gap runs (2..4, 7..8), two repeated rows
+        "C": [7],  # a single sample
+        "D": [-3, 3, 3],  # negative start, one long gap
+    }
+    rows = [(sid, t, *base) for sid, ts in seconds.items() for t in ts]
+    got = {r["session_id"]: r.asDict() for r in quality.sample_coverage(spark.createDataFrame(rows, schema)).collect()}
+
+    for sid, ts in seconds.items():
+        distinct = sorted(set(ts))
+        span = distinct[-1] - distinct[0] + 1
+        gaps = sum(1 for a, b in zip(distinct, distinct[1:]) if b - a > 1)
+        row = got[sid]
+        assert (row["t_min"], row["t_max"], row["span_s"]) == (distinct[0], distinct[-1], span)
+        assert row["sampled_seconds"] == len(distinct)
+        assert row["missing_seconds"] == span - len(distinct)
+        assert row["gap_runs"] == gaps
+        assert (row["rows_total"], row["repeated_rows"]) == (len(ts), len(ts) - len(distinct))
+        assert row["coverage"] == pytest.approx(len(distinct) / span)

@@ -22,6 +22,7 @@ JOBS = [
         "metrics_csv_roundtrip",
         "session_metrics_custom_thresholds",
         "risk_classes_custom_fractions",
+        "reason_by_risk_class",
     )
 ] + [
     (fleet, name)
@@ -66,6 +67,7 @@ JOBS = [
         "manifest_entries",
         "manifest_reconciliation",
         "feed_table_rebuild",
+        "sample_coverage",
     )
 ] + [(loading, "manifest_scan")]
 
