@@ -132,8 +132,7 @@ def session_card(spark: SparkSession, data_dir: str) -> DataFrame:
 def session_telemetry(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every sample of each requested session, in ``t_s`` order per request."""
     telemetry, served = served_requests(spark, data_dir)
-    sliced = DD.slice_windows(telemetry, DD.full_windows(served), ("request_id",), materialized=True)
-    return sliced.orderBy("request_id", "t_s")
+    return DD.session_series(telemetry, served)
 
 
 def worst_session_drilldown(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -168,3 +168,28 @@ def test_sample_coverage_gaps_and_repeats(spark):
         assert row["gap_runs"] == gaps
         assert (row["rows_total"], row["repeated_rows"]) == (len(ts), len(ts) - len(distinct))
         assert row["coverage"] == pytest.approx(len(distinct) / span)
+
+
+@pytest.mark.parametrize("max_rows", [0, 1000])
+def test_session_series_keeps_each_request_in_time_order(spark, max_rows):
+    from sortie.operators import drilldown
+
+    schema = (
+        "session_id STRING, t_s BIGINT, voltage_v DOUBLE, current_a DOUBLE, temp_c DOUBLE, cpu_load_pct DOUBLE, "
+        "link_q DOUBLE, event STRING, fail_reason STRING"
+    )
+    rng = random.Random(3)
+    # one long session, two short ones and a repeated second, shuffled across many input partitions
+    rows = [("HOT", t, 15.0, 5.0, 40.0, 30.0, 0.9, "OK", None) for t in range(3000)]
+    rows += [("s1", t, 14.0, 5.0, 40.0, 30.0, 0.9, "WARN_LINK", "") for t in (5, 1, 3, 3)]
+    rows += [("s2", 0, None, None, None, None, None, None, None)]
+    rng.shuffle(rows)
+    telemetry = spark.createDataFrame(rows, schema).repartition(12)
+    requests = spark.createDataFrame(
+        [(1, "HOT"), (2, "s1"), (3, "HOT"), (4, "nope"), (5, "s2"), (6, "hot")], "request_id BIGINT, session_id STRING"
+    )
+    out = drilldown.session_series(telemetry, requests, max_rows=max_rows).select("request_id", "t_s").collect()
+    seen = {}
+    for r in out:
+        seen.setdefault(r["request_id"], []).append(r["t_s"])
+    assert seen == {1: list(range(3000)), 2: [1, 3, 3, 5], 3: list(range(3000)), 5: [0]}
