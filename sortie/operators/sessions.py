@@ -129,3 +129,38 @@ def session_time_bounds(telemetry: DataFrame) -> DataFrame:
     return telemetry.groupBy("session_id").agg(
         F.min("t_s").alias("t_min"), F.max("t_s").alias("t_max"), F.min(fail_t).alias("fail_t")
     )
+
+
+def degradation_onset(telemetry: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
+    """When each kind of degradation first shows in a session, and how long before the failure.
+
+    Columns: ``first_fail_t_s``, ``first_warning_t_s`` (first ``WARN*``
+    label), the first second of each sensor breach (battery sag, link drop,
+    overheat; NaN and NULL never breach), ``earliest_breach_t_s`` (the least
+    of the three) and ``breach_lead_s`` = ``first_fail_t_s -
+    earliest_breach_t_s``. The lead is negative when the first breach came
+    after the failure and NULL when either is missing. One aggregate per
+    session, combined map-side, so a hot session is no costlier than others.
+    """
+    def first(cond):
+        return F.min(F.when(cond, F.col("t_s")))
+
+    agg = telemetry.groupBy("session_id").agg(
+        first(C.is_fail()).alias("first_fail_t_s"),
+        first(C.is_warn()).alias("first_warning_t_s"),
+        first(C.battery_sag(thresholds)).alias("first_battery_sag_t_s"),
+        first(C.link_drop(thresholds)).alias("first_link_drop_t_s"),
+        first(C.overheat(thresholds)).alias("first_overheat_t_s"),
+    )
+    earliest = F.least("first_battery_sag_t_s", "first_link_drop_t_s", "first_overheat_t_s")
+    return agg.select(
+        "session_id",
+        F.col("first_fail_t_s").isNotNull().cast("int").alias("had_fail"),
+        "first_fail_t_s",
+        "first_warning_t_s",
+        "first_battery_sag_t_s",
+        "first_link_drop_t_s",
+        "first_overheat_t_s",
+        earliest.alias("earliest_breach_t_s"),
+        (F.col("first_fail_t_s") - earliest).alias("breach_lead_s"),
+    )

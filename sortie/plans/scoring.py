@@ -260,6 +260,11 @@ def reason_by_risk_class(spark: SparkSession, data_dir: str) -> DataFrame:
     return FL.reason_by_risk_class(scored_fleet(spark, data_dir, with_stamps=False))
 
 
+def degradation_onset(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First warning, first breach of each threshold and the breach's lead before the first failure."""
+    return sessions.degradation_onset(tables.telemetry_samples(spark, data_dir))
+
+
 def approx_risk_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Class boundary scores from a quantile sketch, for fleets too large to sort."""
     scored = reliable_checkpoint(scored_metrics(tables.telemetry_samples(spark, data_dir)).select("reliability_score"))
@@ -422,3 +427,28 @@ REASON_BY_RISK_CLASS_SQL = (
   avg(time_to_first_fail_s) AS mttf_s, min(reliability_score) AS worst_score
 FROM fleet WHERE had_fail = 1 GROUP BY risk_class, fail_reason"""
 )
+DEGRADATION_ONSET_SQL = f"""WITH clean AS (
+  SELECT session_id, t_s, event,
+    CASE WHEN isnan(voltage_v) THEN NULL ELSE voltage_v END AS v,
+    CASE WHEN isnan(temp_c) THEN NULL ELSE temp_c END AS tc,
+    CASE WHEN isnan(link_q) THEN NULL ELSE link_q END AS lq
+  FROM telemetry_samples
+),
+firsts AS (
+  SELECT session_id,
+    min(t_s) FILTER (WHERE event = 'FAIL') AS first_fail_t_s,
+    min(t_s) FILTER (WHERE starts_with(event, 'WARN')) AS first_warning_t_s,
+    min(t_s) FILTER (WHERE v < {DEFAULT_THRESHOLDS.battery_sag_v}::DOUBLE) AS first_battery_sag_t_s,
+    min(t_s) FILTER (WHERE lq < {DEFAULT_THRESHOLDS.link_drop_q}::DOUBLE) AS first_link_drop_t_s,
+    min(t_s) FILTER (WHERE tc > {DEFAULT_THRESHOLDS.overheat_c}::DOUBLE) AS first_overheat_t_s
+  FROM clean GROUP BY session_id
+),
+breach AS (
+  SELECT *, (SELECT min(x) FROM unnest([first_battery_sag_t_s, first_link_drop_t_s, first_overheat_t_s]) AS u(x))
+    AS earliest_breach_t_s
+  FROM firsts
+)
+SELECT session_id, CAST(first_fail_t_s IS NOT NULL AS INTEGER) AS had_fail, first_fail_t_s, first_warning_t_s,
+  first_battery_sag_t_s, first_link_drop_t_s, first_overheat_t_s, earliest_breach_t_s,
+  first_fail_t_s - earliest_breach_t_s AS breach_lead_s
+FROM breach"""

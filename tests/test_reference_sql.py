@@ -23,6 +23,7 @@ JOBS = [
         "session_metrics_custom_thresholds",
         "risk_classes_custom_fractions",
         "reason_by_risk_class",
+        "degradation_onset",
     )
 ] + [
     (fleet, name)
