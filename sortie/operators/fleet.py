@@ -121,22 +121,25 @@ def failure_reason_share(kept: DataFrame) -> DataFrame:
     return counts.select("view_id", "fail_reason", "sessions", share.alias("share"), (share * 100.0).alias("share_pct"))
 
 
-def reason_by_risk_class(fleet: DataFrame) -> DataFrame:
-    """Root-cause mix inside each risk class of a scored fleet.
+def reason_by_risk_class(fleet: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
+    """Root-cause mix inside each risk class of a scored fleet, optionally per ``keys``.
 
-    One row per (class, reason) over the failed sessions, blank reasons
+    One row per (keys, class, reason) over the failed sessions, blank reasons
     included as ``""``: failures, their share of the class's failures, mean
-    time to first failure and the worst score. The result is tiny (classes
-    times reasons), so the share window runs over already-combined rows.
+    time to first failure and the worst score. The result is tiny (keys
+    times classes times reasons), so the share window runs over
+    already-combined rows.
     """
     failed = fleet.where(F.col("had_fail") == 1)
-    counts = failed.groupBy("risk_class", "fail_reason").agg(
+    counts = failed.groupBy(*keys, "risk_class", "fail_reason").agg(
         F.count(F.lit(1)).alias("failures"),
         F.avg("time_to_first_fail_s").alias("mttf_s"),
         F.min("reliability_score").alias("worst_score"),
     )
-    share = F.col("failures").cast("double") / F.sum("failures").over(Window.partitionBy("risk_class"))
-    return counts.select("risk_class", "fail_reason", "failures", share.alias("share"), "mttf_s", "worst_score")
+    share = F.col("failures").cast("double") / F.sum("failures").over(Window.partitionBy(*keys, "risk_class"))
+    return counts.select(
+        *keys, "risk_class", "fail_reason", "failures", share.alias("share"), "mttf_s", "worst_score"
+    )
 
 
 def median_ttf_by_reason(kept: DataFrame) -> DataFrame:

@@ -36,6 +36,11 @@ def kept_sessions(spark: SparkSession, data_dir: str, with_stamps: bool = False)
     return FL.apply_views(fleet, tables.fleet_views(spark, data_dir))
 
 
+def view_class_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Failure reasons inside each risk class, per saved view, over the sessions it keeps."""
+    return FL.reason_by_risk_class(kept_sessions(spark, data_dir), ("view_id",))
+
+
 def fleet_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which sessions each saved view keeps."""
     return kept_sessions(spark, data_dir).select(
@@ -118,6 +123,14 @@ population AS (
 )"""
 )
 
+VIEW_CLASS_REASONS_SQL = (
+    "WITH "
+    + KEPT_CTE
+    + """ SELECT view_id, risk_class, fail_reason, count(*)::BIGINT AS failures,
+  count(*)::DOUBLE / sum(count(*)) OVER (PARTITION BY view_id, risk_class) AS share,
+  avg(time_to_first_fail_s) AS mttf_s, min(reliability_score) AS worst_score
+FROM kept WHERE had_fail = 1 GROUP BY view_id, risk_class, fail_reason"""
+)
 FLEET_FILTER_SQL = (
     "WITH " + KEPT_CTE + " SELECT view_id, session_id, risk_class, reliability_score, had_fail, fail_reason FROM kept"
 )

@@ -39,6 +39,7 @@ JOBS = [
         "rolling_failure_rate",
         "session_ranking",
         "view_worst_sessions",
+        "view_class_reasons",
     )
 ] + [
     (drilldown, name)
