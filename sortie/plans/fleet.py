@@ -243,7 +243,7 @@ def fleet_dashboard(spark: SparkSession, data_dir: str, out_dir: str | None = No
     """Every dashboard panel for every saved view, as one long table.
 
     The scored fleet is computed and classed once; each panel (KPIs, class
-    distribution, root causes, median time to failure, correlations, score
+    distribution, root causes overall and per class, median time to failure, correlations, score
     histogram, trend, worst sessions, default drill-down) is a DataFrame over
     the same kept sessions. Rows are ``(view_id, panel, row)`` with ``row``
     the panel row as JSON text. Each panel is also written as Parquet under
@@ -261,6 +261,7 @@ def fleet_dashboard(spark: SparkSession, data_dir: str, out_dir: str | None = No
         "kpis": FL.fleet_kpis(kept, views),
         "risk_distribution": FL.risk_distribution(kept),
         "failure_reason_share": FL.failure_reason_share(kept),
+        "class_reasons": FL.reason_by_risk_class(kept, ("view_id",)),
         "median_ttf_by_reason": FL.median_ttf_by_reason(kept),
         "failure_correlation": FL.failure_correlation(kept),
         "score_histogram": FL.score_histogram(kept),

@@ -78,3 +78,22 @@ def test_ranking_never_moves_all_rows_to_one_partition(spark, data_root):
 def test_top_k_per_view_is_limited_before_the_shuffle(spark, data_root):
     plan = _plan(fleet.view_worst_sessions(spark, f"{data_root}/sf0.001"))
     assert "WindowGroupLimit" in plan
+
+
+def test_fleet_dashboard_panels_match_the_single_reports(spark, data_root, workdir):
+    data_dir = f"{data_root}/odd"
+    out = fleet.fleet_dashboard(spark, data_dir, workdir)
+    panels = {r["panel"] for r in out.select("panel").distinct().collect()}
+    assert {"kpis", "risk_distribution", "failure_reason_share", "class_reasons", "rolling_failure_rate",
+            "worst_sessions", "default_drilldown"} <= panels
+    for panel, job in (
+        ("kpis", fleet.fleet_kpis),
+        ("risk_distribution", fleet.risk_distribution),
+        ("failure_reason_share", fleet.failure_reason_share),
+        ("class_reasons", fleet.view_class_reasons),
+        ("median_ttf_by_reason", fleet.median_ttf_by_reason),
+    ):
+        written = spark.read.parquet(f"{workdir}/{panel}")
+        expected = job(spark, data_dir)
+        assert rows_of(written.select(*expected.columns).collect()) == rows_of(expected.collect())
+        assert out.where(out.panel == panel).count() == expected.count()
