@@ -106,3 +106,13 @@ IMPORTANT_COLUMNS = (
     "current_a",
     "fail_reason",
 )
+
+# Options of every CSV the jobs write: a header line, text kept exactly as it is (Spark's CSV
+# writer trims leading and trailing blanks unless told not to), empty text written as "" and
+# NULL as nothing, so a reader can tell them apart.
+CSV_WRITE_OPTIONS = {
+    "header": True,
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+    "emptyValue": '""',
+}

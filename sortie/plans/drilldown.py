@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sortie.config import IMPORTANT_COLUMNS, TELEMETRY_COLUMNS
+from sortie.config import CSV_WRITE_OPTIONS, IMPORTANT_COLUMNS, TELEMETRY_COLUMNS
 from sortie.operators import drilldown as DD
 from sortie.operators import fleet as FL
 from sortie.operators import sessions
@@ -100,7 +100,7 @@ def window_export(spark: SparkSession, data_dir: str, out_dir: str | None = None
         .sortWithinPartitions("request_id", "t_s")
         .write.mode("overwrite")
         .partitionBy("request_id")
-        .option("header", True)
+        .options(**CSV_WRITE_OPTIONS)
         .csv(out)
     )
     counts = rows.groupBy("request_id").agg(F.count(F.lit(1)).alias("_rows"))

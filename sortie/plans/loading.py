@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sortie.config import TELEMETRY_COLUMNS
+from sortie.config import CSV_WRITE_OPTIONS, TELEMETRY_COLUMNS
 from sortie.operators import batches, sessions
 from sortie.runtime import broadcast_if_small, output_dir, reliable_checkpoint
 from sortie.sources import raw_logs, tables
@@ -123,26 +123,41 @@ def merged_sessions(spark: SparkSession, store: str) -> DataFrame:
     return batches.latest_per_session(spark.read.parquet(f"{store}/batches/sessions"))
 
 
+# Session ids made only of these characters name their log folder as written. Any other id
+# (blanks, slashes, colons, empty text) is named by "~" and its hex code; such names never
+# clash with a plain id, so every session keeps its own folder.
+PLAIN_ID_PATTERN = r"^[A-Za-z0-9_.-]+$"
+
+
+def log_folder_key(session_id: Column) -> Column:
+    """The folder name part of a session's log: the id itself when plain, else ``~`` + hex."""
+    return F.when(session_id.rlike(PLAIN_ID_PATTERN), session_id).otherwise(F.concat(F.lit("~"), F.hex(session_id)))
+
+
 def session_log_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Split the sample feed into one CSV log per session plus a manifest.
-
-    Logs go to ``<out>/logs/session=<id>/`` with a header and the nine
-    telemetry columns, rows in ``t_s`` order. The rows are range-partitioned
-    on ``(session, t_s)``, so a very long session is written by several
-    tasks as consecutive part files of its one folder instead of by one
-    task. The manifest is written as JSON lines to ``<out>/manifest`` (one
-    entry per session, each with the export's ``generated_at``) and returned.
-    """
+    """Split the sample feed into one CSV log per session plus a manifest (see :func:`write_session_logs`)."""
     out = out_dir or output_dir(spark, "session_logs")
-    telemetry = tables.telemetry_samples(spark, data_dir)
+    return write_session_logs(tables.telemetry_samples(spark, data_dir), out)
+
+
+def write_session_logs(telemetry: DataFrame, out: str) -> DataFrame:
+    """Write one CSV log per session plus a manifest, replacing an earlier export in ``out``.
+
+    Logs go to ``<out>/logs/session=<key>/`` (see :func:`log_folder_key`)
+    with a header and the nine telemetry columns, rows in ``t_s`` order. The
+    rows are range-partitioned on ``(key, t_s)``, so a very long session is
+    written by several tasks as consecutive part files of its one folder
+    instead of by one task. The manifest is written as JSON lines to
+    ``<out>/manifest`` (one entry per session, each with the export's
+    ``generated_at``) and returned.
+    """
+    keyed = telemetry.withColumn("session", log_folder_key(F.col("session_id")))
     (
-        telemetry.withColumn("session", F.col("session_id"))
-        .repartitionByRange("session", "t_s")
+        keyed.repartitionByRange("session", "t_s")
         .sortWithinPartitions("session", "t_s")
         .write.mode("overwrite")
         .partitionBy("session")
-        .option("header", True)
-        .option("emptyValue", '""')
+        .options(**CSV_WRITE_OPTIONS)
         .csv(f"{out}/logs")
     )
     stamp = F.date_format(F.current_timestamp(), "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
@@ -152,7 +167,7 @@ def session_log_export(spark: SparkSession, data_dir: str, out_dir: str | None =
         "session_id",
         "duration_s",
         "rows",
-        F.concat(F.lit(f"{out}/logs/session="), F.col("session_id")).alias("file"),
+        F.concat(F.lit(f"{out}/logs/session="), log_folder_key(F.col("session_id"))).alias("file"),
         stamp.alias("generated_at"),
     )
     manifest = reliable_checkpoint(manifest)

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sortie.config import (
+    CSV_WRITE_OPTIONS,
     DEFAULT_FRACTIONS,
     DEFAULT_THRESHOLDS,
     DEFAULT_WEIGHTS,
@@ -205,7 +206,7 @@ def write_fleet_csv(fleet: DataFrame, path: str) -> None:
     Empty text is written quoted (``""``) and NULL as nothing, so a reader
     can tell a blank reason from a missing failure time.
     """
-    fleet.write.mode("overwrite").option("header", True).option("emptyValue", '""').csv(path)
+    fleet.write.mode("overwrite").options(**CSV_WRITE_OPTIONS).csv(path)
 
 
 def read_fleet_csv(spark: SparkSession, path: str) -> DataFrame:

@@ -29,13 +29,15 @@ def test_window_export_files_match_important_rows(spark, data_root, workdir):
     report = drilldown.window_export(spark, data_dir, workdir).collect()
     expected = defaultdict(list)
     for r in drilldown.important_rows(spark, data_dir).collect():
-        expected[r["request_id"]].append(r["t_s"])
+        # the CSV reader gives "" for both NULL and empty text
+        expected[r["request_id"]].append((r["t_s"], r["event"] or "", r["fail_reason"] or ""))
     assert report
     for r in report:
         rows = _read_folder(f"{workdir}/request_id={r['request_id']}", WINDOW_HEADER)
-        t_s = [int(x[0]) for x in rows]
+        got = [(int(x[0]), x[1], x[7]) for x in rows]
         assert len(rows) == r["rows"] == len(expected[r["request_id"]])
-        assert t_s == sorted(expected[r["request_id"]])
+        assert [g[0] for g in got] == sorted(e[0] for e in expected[r["request_id"]])
+        assert sorted(got) == sorted(expected[r["request_id"]])
 
 
 def test_session_log_export_files_hold_each_session(spark, data_root, workdir):
@@ -53,3 +55,20 @@ def test_session_log_export_files_hold_each_session(spark, data_root, workdir):
         assert len(rows) == m["rows"]
         assert t_s == sorted(samples[m["session_id"]])
         assert m["duration_s"] == max(t_s) + 1
+
+
+def test_session_logs_keep_awkward_ids_apart(spark, workdir):
+    # made-up ids that need escaping in a folder name, or differ only in case or blanks
+    ids = ["S1", "s1", " S1", "S1 ", "a/b", "x:y", "p=q", "100%", "", "~53", "S-1.b_2"]
+    schema = (
+        "session_id STRING, t_s BIGINT, voltage_v DOUBLE, current_a DOUBLE, temp_c DOUBLE, cpu_load_pct DOUBLE, "
+        "link_q DOUBLE, event STRING, fail_reason STRING"
+    )
+    rows = [(sid, t, 15.0, 5.0, 40.0, 30.0, 0.9, "OK", "") for i, sid in enumerate(ids) for t in range(i + 1)]
+    manifest = loading.write_session_logs(spark.createDataFrame(rows, schema), workdir).collect()
+    assert sorted(m["session_id"] for m in manifest) == sorted(ids)
+    assert len({m["file"] for m in manifest}) == len(ids)
+    for m in manifest:
+        written = _read_folder(m["file"], LOG_HEADER)
+        assert [x[0] for x in written] == [m["session_id"]] * m["rows"]
+        assert [int(x[1]) for x in written] == list(range(m["rows"]))
