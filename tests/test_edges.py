@@ -193,3 +193,17 @@ def test_session_series_keeps_each_request_in_time_order(spark, max_rows):
     for r in out:
         seen.setdefault(r["request_id"], []).append(r["t_s"])
     assert seen == {1: list(range(3000)), 2: [1, 3, 3, 5], 3: list(range(3000)), 5: [0]}
+
+
+def test_views_give_the_same_rows_when_too_many_to_broadcast(spark, data_root):
+    from sortie.plans import scoring
+    from sortie.sources import tables
+
+    data_dir = f"{data_root}/odd"
+    scored = scoring.scored_fleet(spark, data_dir, with_stamps=False)
+    views = tables.fleet_views(spark, data_dir)
+    broadcast = fleet.apply_views(scored, views)
+    salted = fleet.apply_views(scored, views, max_broadcast_rows=0, salt_buckets=5)
+    cols = ["view_id", "session_id", "risk_class", "reliability_score"]
+    assert broadcast.count() > 0
+    assert sorted(broadcast.select(*cols).collect()) == sorted(salted.select(*cols).collect())
