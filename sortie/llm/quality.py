@@ -139,4 +139,6 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def keep_good(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> DataFrame:
     """The rows that pass, with all their columns. Rows that share an id pass or go by themselves."""
     whole = docs.select(F.struct(*docs.columns).alias("row"), F.col(lang_col).alias("lang"), F.col(text_col).alias("text"))
-    return assess_quality(whole, "row", "text", "lang").where("kept").select("row.*")
+    # A filter on the verdict would be pushed down with all that the verdict is made of, many times over.
+    judged = assess_quality(whole, "row", "text", "lang").select(F.explode_outer(F.when(F.col("kept"), F.array("row"))).alias("row"))
+    return judged.where("row is not null").select("row.*")

@@ -20,6 +20,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sortie.runtime import reliable_checkpoint
+
 KINDS = ("assign", "access", "hex", "opaque")
 BASE_KINDS = 3
 
@@ -68,27 +70,28 @@ def _value(span: str) -> Column:
 
 
 def find_candidates(docs: DataFrame, id_col: str, text_col: str, repo_col: str, owner_col: str) -> DataFrame:
-    """Per row: id, a hash of its text, repository, owner, the base spans and the opaque ones."""
+    """One row per candidate span: id, a hash of its text, repository, owner and the span ``x``."""
     found = docs.select(
         F.col(id_col).alias("id"), F.coalesce(F.col(repo_col).cast("string"), F.lit("")).alias("repo"),
         F.coalesce(F.col(owner_col).cast("string"), F.lit("")).alias("owner"), F.coalesce(text_col, F.lit("")).alias("text"),
     ).select("id", "repo", "owner", F.xxhash64("text").alias("text_hash"), *[_found(k).alias(k) for k in KINDS])
     valued = F.filter("assign", lambda x: F.length(F.regexp_replace(x["value"], ASSIGNED, "")) >= LEAST_VALUE)
-    return found.withColumn("assign", valued).select(
-        "id", "repo", "owner", "text_hash", F.concat("assign", "access", "hex").alias("base"), "opaque",
-    ).withColumn("opaque", F.expr("filter(opaque, x -> not exists(base, b -> b.start < x.end and x.start < b.end))"))
+    apart = F.expr("filter(opaque, x -> not exists(base, b -> b.start < x.end and x.start < b.end))")
+    spans = found.withColumn("assign", valued).select("id", "repo", "owner", "text_hash", F.concat("assign", "access", "hex").alias("base"), "opaque")
+    # An outer explode, because Spark would search every text again to drop the empty ones first.
+    return spans.select("id", "repo", "owner", "text_hash", F.explode_outer(F.concat("base", apart)).alias("x")).where("x is not null")
 
 
 def value_owners(found: DataFrame) -> DataFrame:
     """Distinct repositories and owners of every candidate value, by its hash."""
-    each = found.select("repo", "owner", F.explode(F.concat("base", "opaque")).alias("x")).select(F.xxhash64(_value("x")).alias("value_hash"), "repo", "owner")
+    each = found.select(F.xxhash64(_value("x")).alias("value_hash"), "repo", "owner")
     return each.distinct().groupBy("value_hash").agg(F.count_distinct("repo").alias("repos"), F.count_distinct("owner").alias("owners"))
 
 
 def secret_spans(docs: DataFrame, id_col: str, text_col: str, repo_col: str, owner_col: str, max_owners: int) -> DataFrame:
     """(id, text_hash, base, spans, n_live) of the documents that have candidates."""
-    found = find_candidates(docs, id_col, text_col, repo_col, owner_col).where("size(base) + size(opaque) > 0")
-    spans = found.dropDuplicates(["id", "text_hash"]).select("id", "text_hash", F.explode(F.concat("base", "opaque")).alias("x"))
+    found = reliable_checkpoint(find_candidates(docs, id_col, text_col, repo_col, owner_col))
+    spans = found.select("id", "text_hash", "x").distinct()
     live = F.col("owners") <= max_owners
     return spans.withColumn("value_hash", F.xxhash64(_value("x"))).join(value_owners(found), "value_hash").groupBy("id", "text_hash").agg(
         F.array_sort(F.collect_list(F.when(F.col("x.kind") < BASE_KINDS, F.col("x")))).alias("base"),
