@@ -17,6 +17,12 @@ from sortie.sources import raw_logs
 
 STATUS_ORDER = ("no_files", "blank_id", "bad_time", "duplicate_key", "loaded")
 
+# Telemetry as stored by batch; given when reading, since a store may hold no rows yet.
+STORED_TELEMETRY_DDL = (
+    "session_id STRING, t_s BIGINT, voltage_v DOUBLE, current_a DOUBLE, temp_c DOUBLE, cpu_load_pct DOUBLE, "
+    "link_q DOUBLE, event STRING, fail_reason STRING, batch_id BIGINT"
+)
+
 
 def batch_status(files: DataFrame, lines: DataFrame) -> DataFrame:
     """One row per batch: status, data lines and sessions (0 unless loaded), manifest stamp.

@@ -207,15 +207,16 @@ def failure_correlation(kept: DataFrame) -> DataFrame:
     """Pearson r of each feature with ``had_fail``, per view with kept sessions.
 
     Computed from co-moments (``regr_sxy`` over ``sqrt(regr_sxx * regr_syy)``),
-    so a constant variable gives NULL instead of a division error.
+    and NULL when either variable is constant.
     """
     y = F.col("had_fail").cast("double")
     aggs = []
     for f in FEATURES:
         x = F.col(f)
-        aggs.append(
-            F.try_divide(F.regr_sxy(y, x), F.sqrt(F.regr_sxx(y, x) * F.regr_syy(y, x))).alias(f)
-        )
+        # Merged partial moments of a constant can end just above zero, so constants are told by their bounds.
+        varies = (F.min(x) < F.max(x)) & (F.min(y) < F.max(y))
+        r = F.try_divide(F.regr_sxy(y, x), F.sqrt(F.regr_sxx(y, x) * F.regr_syy(y, x)))
+        aggs.append(F.when(varies, r).alias(f))
     wide = kept.groupBy("view_id").agg(*aggs)
     return wide.unpivot("view_id", list(FEATURES), "feature", "correlation")
 

@@ -83,9 +83,10 @@ def important_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def window_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Export each served request's important rows as its own CSV file.
 
-    Files go to ``<out>/request_id=<id>/`` (one folder per request, so
-    requests whose names coincide never overwrite each other), rows in
-    ``t_s`` order, with a header and the eight reviewer columns. Rows are
+    Files go to ``<out>/request_id=<id>/file_name=<name>/`` (so requests
+    whose names coincide never overwrite each other), a header line and then
+    the eight reviewer columns in ``t_s`` order; a request without rows has
+    the header alone. Rows are
     range-partitioned on ``(request_id, t_s)``: a request with a very long
     window is written by several tasks as consecutive part files of its
     folder instead of by one task. Returns the file name of each request and
@@ -95,18 +96,26 @@ def window_export(spark: SparkSession, data_dir: str, out_dir: str | None = None
     telemetry, served = served_requests(spark, data_dir)
     sliced = DD.slice_windows(telemetry, served, ("request_id", "only_important"), materialized=True)
     rows = reliable_checkpoint(DD.important_rows(sliced, F.col("only_important")))
+    columns = [c for c in rows.columns if c != "request_id"]
+    options = {k: str(v).lower() if isinstance(v, bool) else v for k, v in CSV_WRITE_OPTIONS.items()}
+    name = F.format_string("%s_telemetry_window_%d_%d.csv", "session_id", "window_lo", "window_hi")
+    named = served.select("request_id", name.alias("file_name"))
+    lines = rows.select("request_id", "t_s", F.to_csv(F.struct(*columns), options).alias("line")).join(named, "request_id")
+    # The header is a line without a time, which sorts first, so that a request without rows has one too.
+    header = named.select("request_id", F.lit(None).cast("bigint").alias("t_s"), F.lit(",".join(columns)).alias("line"), "file_name")
     (
-        rows.repartitionByRange("request_id", "t_s")
-        .sortWithinPartitions("request_id", "t_s")
+        lines.unionByName(header)
+        .repartitionByRange("request_id", "t_s")
+        # The order that a partitioned write asks for, or it would sort again and lose the times' order.
+        .sortWithinPartitions("request_id", "file_name", "t_s")
+        .select("request_id", "file_name", "line")
         .write.mode("overwrite")
-        .partitionBy("request_id")
-        .options(**CSV_WRITE_OPTIONS)
-        .csv(out)
+        .partitionBy("request_id", "file_name")
+        .text(out)
     )
     counts = rows.groupBy("request_id").agg(F.count(F.lit(1)).alias("_rows"))
-    name = F.format_string("%s_telemetry_window_%d_%d.csv", "session_id", "window_lo", "window_hi")
-    return served.join(counts, "request_id", "left").select(
-        "request_id", name.alias("file_name"), F.coalesce("_rows", F.lit(0)).cast("bigint").alias("rows")
+    return named.join(counts, "request_id", "left").select(
+        "request_id", "file_name", F.coalesce("_rows", F.lit(0)).cast("bigint").alias("rows")
     )
 
 

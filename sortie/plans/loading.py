@@ -54,7 +54,9 @@ def load_batches(files: DataFrame, out: str) -> DataFrame:
     Both tables are partitioned by ``batch_id`` and written with dynamic
     partition overwrite: a rerun replaces exactly the partitions of the
     batches it loads, and a rejected batch writes nothing, so its earlier
-    output stays intact. Returns the per-batch status and load counts.
+    output stays intact. A batch reloaded without data lines has no partition
+    to replace; its stored status says that its earlier rows no longer count.
+    Returns the per-batch status and load counts.
     """
     lines = session_lines(files)
     status = statuses(files, lines)
@@ -62,9 +64,11 @@ def load_batches(files: DataFrame, out: str) -> DataFrame:
     telemetry = batches.loaded_telemetry(lines, small)
     writer = {"partitionOverwriteMode": "dynamic"}
     telemetry.write.mode("overwrite").options(**writer).partitionBy("batch_id").parquet(f"{out}/telemetry")
-    spark = files.sparkSession
-    loaded_ids = status.where(F.col("status") == "loaded").select("batch_id")
-    stored = spark.read.parquet(f"{out}/telemetry").join(broadcast_if_small(loaded_ids), "batch_id", "left_semi")
+    loaded = status.where(F.col("status") == "loaded")
+    loaded.write.mode("overwrite").options(**writer).partitionBy("batch_id").parquet(f"{out}/status")
+    with_rows = loaded.where(F.col("telemetry_rows") > 0).select("batch_id")
+    # The schema is given, because a load may have stored no rows at all.
+    stored = files.sparkSession.read.schema(telemetry.schema).parquet(f"{out}/telemetry").join(with_rows, "batch_id", "left_semi")
     batches.batch_sessions(stored, small).write.mode("overwrite").options(**writer).partitionBy("batch_id").parquet(
         f"{out}/sessions"
     )
@@ -96,10 +100,9 @@ def manifest_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return raw_logs.manifests_of(classified_files(spark, data_dir))
 
 
-def telemetry_session_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Loaded batches merged so that a later upload of a session replaces its earlier rows."""
-    merged = batches.latest_per_session(raw_batch_telemetry(spark, data_dir))
-    return merged.select(*TELEMETRY_COLUMNS, "batch_id")
+def telemetry_session_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Merge the loaded batches into the tables stored in ``out_dir``: a session's later upload replaces its earlier rows."""
+    return merge_batches(spark, out_dir or output_dir(spark, "telemetry_store"), classified_files(spark, data_dir))
 
 
 def merge_batches(spark: SparkSession, store: str, files: DataFrame) -> DataFrame:
@@ -115,12 +118,10 @@ def merge_batches(spark: SparkSession, store: str, files: DataFrame) -> DataFram
 
 
 def merged_telemetry(spark: SparkSession, store: str) -> DataFrame:
-    merged = batches.latest_per_session(spark.read.parquet(f"{store}/batches/telemetry"))
-    return merged.select(*TELEMETRY_COLUMNS, "batch_id")
-
-
-def merged_sessions(spark: SparkSession, store: str) -> DataFrame:
-    return batches.latest_per_session(spark.read.parquet(f"{store}/batches/sessions"))
+    status = spark.read.schema("telemetry_rows BIGINT, batch_id BIGINT").parquet(f"{store}/batches/status")
+    rows = spark.read.schema(batches.STORED_TELEMETRY_DDL).parquet(f"{store}/batches/telemetry")
+    current = rows.join(status.where(F.col("telemetry_rows") > 0), "batch_id", "left_semi")
+    return batches.latest_per_session(current).select(*TELEMETRY_COLUMNS, "batch_id")
 
 
 # Session ids made only of these characters name their log folder as written. Any other id

@@ -130,17 +130,15 @@ def summarize_fleet(fleet: DataFrame, cal: RiskCalibration | None = None) -> Dat
 # Jobs
 
 
-def sessions_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per session: duration, failure flag, first failure and reason, manifest stamp."""
-    stamps = manifests.session_stamps(tables.flight_manifests(spark, data_dir))
-    return sessions.sessions_table(tables.telemetry_samples(spark, data_dir), stamps)
-
+def sessions_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """One row per session (duration, failure flag, first failure and reason, manifest stamp), stored.
 
-def write_sessions_table(spark: SparkSession, data_dir: str, out_path: str) -> DataFrame:
-    """Build the sessions table and replace the one stored at ``out_path``."""
-    df = sessions_table(spark, data_dir)
-    df.write.mode("overwrite").parquet(out_path)
-    return spark.read.parquet(out_path)
+    Replaces the table at ``<out_dir>/sessions`` and returns it as stored.
+    """
+    path = f"{out_dir or output_dir(spark, 'sessions_table')}/sessions"
+    stamps = manifests.session_stamps(tables.flight_manifests(spark, data_dir))
+    sessions.sessions_table(tables.telemetry_samples(spark, data_dir), stamps).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
 
 
 def session_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -211,7 +209,7 @@ def write_fleet_csv(fleet: DataFrame, path: str) -> None:
 
 def read_fleet_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read a scored-fleet CSV export with the declared column types."""
-    df = spark.read.schema(SCORED_FLEET_DDL).option("header", True).option("enforceSchema", False).csv(path)
+    df = spark.read.schema(SCORED_FLEET_DDL).option("header", True).option("enforceSchema", False).csv(path, multiLine=True)
     return df.withColumn("fail_reason", F.coalesce("fail_reason", F.lit(""))).withColumn(
         "generated_at", F.coalesce("generated_at", F.lit(""))
     )

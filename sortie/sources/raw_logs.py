@@ -17,10 +17,8 @@ from pyspark.sql import functions as F
 from sortie.config import SENSOR_COLUMNS
 from sortie.sources.manifests import MANIFEST_SCHEMA
 
-# Widest header a session file may have; wider lines keep their first fields.
-MAX_FIELDS = 16
-_GENERIC_SCHEMA = ", ".join(f"f{i} STRING" for i in range(MAX_FIELDS))
-_CSV_OPTIONS = {"mode": "PERMISSIVE"}
+# A quote inside a quoted field is doubled, as CSV writers do.
+_CSV_OPTIONS = {"mode": "PERMISSIVE", "escape": '"'}
 
 # A decimal number as written: optional sign, digits with an optional fraction.
 DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
@@ -35,7 +33,7 @@ def read_log_folder(spark: SparkSession, pattern: str, batch_id: int | None = No
     Reads each file whole, so a file's lines stay together and in order.
     Raises when nothing matches (the glob is resolved by Spark).
     """
-    df = spark.read.option("wholetext", True).text(pattern)
+    df = spark.read.text(pattern, wholetext=True)
     return df.select(
         F.lit(batch_id).cast("bigint").alias("batch_id"),
         F.col("_metadata.file_path").alias("path"),
@@ -49,22 +47,29 @@ def _file_parts(path: Column) -> tuple[Column, Column]:
     return name, F.regexp_extract(parent, r"([^/]*)$", 1)
 
 
-def classify_files(files: DataFrame, folder_prefix: str = "b") -> DataFrame:
+def classify_files(files: DataFrame, folder_prefix: str | None = "b") -> DataFrame:
     """Add ``is_session_file`` and ``is_manifest``.
 
     A batch's folder is named ``<folder_prefix><batch_id>``; only files
     directly inside it count (sub-folders such as ``backup/`` are ignored).
-    Session files match ``S*.csv`` case-sensitively.
+    Session files match ``S*.csv`` case-sensitively. With no prefix every
+    file counts, whatever its folder is called.
     """
     name, parent = _file_parts(F.col("path"))
-    direct = parent == F.concat(F.lit(folder_prefix), F.col("batch_id").cast("string"))
+    direct = F.lit(True) if folder_prefix is None else parent == F.concat(F.lit(folder_prefix), F.col("batch_id").cast("string"))
     return files.withColumn("is_session_file", direct & name.rlike(SESSION_FILE_PATTERN)).withColumn(
         "is_manifest", direct & (name == MANIFEST_NAME)
     )
 
 
-def _as_array(parsed: str) -> Column:
-    return F.array(*[F.col(parsed)[f"f{i}"] for i in range(MAX_FIELDS)])
+def _as_array(parsed: str, width: int) -> Column:
+    return F.array(*[F.col(parsed)[f"f{i}"] for i in range(width)])
+
+
+def _widest_header(session_files: DataFrame) -> int:
+    """Most fields that any file's header line can have."""
+    header = F.substring_index("content", "\n", 1)
+    return session_files.agg(F.max(F.size(F.split(header, ",")))).first()[0] or 1
 
 
 def _pick(header: Column, fields: Column, name: str) -> Column:
@@ -84,6 +89,8 @@ def parse_session_lines(session_files: DataFrame) -> DataFrame:
     ``blank_id`` / ``bad_time`` flags. Lines end in LF or CRLF; empty lines
     (such as the one after the final line end) are not data lines.
     """
+    width = _widest_header(session_files)
+    schema = ", ".join(f"f{i} STRING" for i in range(width))
     lines = session_files.select(
         "batch_id", "path", F.split(F.regexp_replace(F.col("content"), "\r\n", "\n"), "\n").alias("_lines")
     )
@@ -91,16 +98,18 @@ def parse_session_lines(session_files: DataFrame) -> DataFrame:
     exploded = lines.select(
         "batch_id",
         "path",
-        F.from_csv(F.element_at("_lines", 1), _GENERIC_SCHEMA, _CSV_OPTIONS).alias("_hs"),
+        F.from_csv(F.element_at("_lines", 1), schema, _CSV_OPTIONS).alias("_hs"),
         F.posexplode(F.slice("_lines", 2, F.greatest(F.size("_lines") - 1, F.lit(1)))).alias("_pos", "_line"),
     ).where(F.col("_line") != "")
     parsed = exploded.select(
-        "batch_id", "path", "_pos", "_hs", F.from_csv(F.col("_line"), _GENERIC_SCHEMA, _CSV_OPTIONS).alias("_s")
+        "batch_id", "path", "_pos", "_hs", F.from_csv(F.col("_line"), schema, _CSV_OPTIONS).alias("_s")
     )
-    staged = parsed.select("batch_id", "path", "_pos", _as_array("_hs").alias("_header"), _as_array("_s").alias("_f"))
+    staged = parsed.select("batch_id", "path", "_pos", _as_array("_hs", width).alias("_header"), _as_array("_s", width).alias("_f"))
     h, f = F.col("_header"), F.col("_f")
     sid = _pick(h, f, "session_id")
     t_raw = _pick(h, f, "t_s")
+    # A number too large for a second is unusable like any other junk.
+    t_s = F.when(_decimal(t_raw), t_raw.try_cast("decimal(38,9)").try_cast("bigint"))
     event = _pick(h, f, "event")
     sensors = {c: _pick(h, f, c) for c in SENSOR_COLUMNS}
     return staged.select(
@@ -110,12 +119,12 @@ def parse_session_lines(session_files: DataFrame) -> DataFrame:
         sid.alias("raw_session_id"),
         t_raw.alias("raw_t_s"),
         sid.alias("session_id"),
-        F.when(_decimal(t_raw), t_raw.cast("decimal(38,9)").cast("bigint")).alias("t_s"),
+        t_s.alias("t_s"),
         *[F.when(_decimal(v), v.cast("double")).alias(c) for c, v in sensors.items()],
         F.when(event != "", event).alias("event"),
         F.coalesce(_pick(h, f, "fail_reason"), F.lit("")).alias("fail_reason"),
         (sid.isNull() | (sid == "")).alias("blank_id"),
-        (~_decimal(t_raw)).alias("bad_time"),
+        t_s.isNull().alias("bad_time"),
     )
 
 

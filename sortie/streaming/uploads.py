@@ -28,9 +28,10 @@ _DYNAMIC = {"partitionOverwriteMode": "dynamic"}
 def _apply_uploads(store: str):
     def apply(arrived: DataFrame, epoch_id: int) -> None:
         spark = arrived.sparkSession
-        arrived.write.mode("overwrite").parquet(f"{store}/arrived/epoch={epoch_id}")
-        touched = arrived.select("batch_id").distinct()
-        seen = spark.read.parquet(f"{store}/arrived").join(touched, "batch_id", "left_semi")
+        arrived.write.mode("overwrite").partitionBy("batch_id").parquet(f"{store}/arrived/epoch={epoch_id}")
+        # No more ids than one micro-batch has batches; as literals they prune the partitions read.
+        touched = [r["batch_id"] for r in arrived.select("batch_id").distinct().collect()]
+        seen = spark.read.schema(f"{LOG_FILES_DDL}, epoch BIGINT").parquet(f"{store}/arrived").where(F.col("batch_id").isin(touched))
         files = raw_logs.classify_files(seen.dropDuplicates(["path"]).drop("epoch"))
         lines = reliable_checkpoint(raw_logs.parse_session_lines(files.where(F.col("is_session_file"))))
         status = reliable_checkpoint(batches.batch_status(files, lines))
@@ -65,7 +66,8 @@ def start_upload_stream(
 
 def _loaded_only(spark: SparkSession, store: str, table: str) -> DataFrame:
     status = spark.read.parquet(f"{store}/status").where(F.col("status") == "loaded").select("batch_id")
-    return spark.read.parquet(f"{store}/{table}").join(status, "batch_id", "left_semi")
+    reader = spark.read.schema(batches.STORED_TELEMETRY_DDL) if table == "telemetry" else spark.read
+    return reader.parquet(f"{store}/{table}").join(status, "batch_id", "left_semi")
 
 
 def merged_telemetry(spark: SparkSession, store: str) -> DataFrame:

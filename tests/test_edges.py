@@ -207,3 +207,15 @@ def test_views_give_the_same_rows_when_too_many_to_broadcast(spark, data_root):
     cols = ["view_id", "session_id", "risk_class", "reliability_score"]
     assert broadcast.count() > 0
     assert sorted(broadcast.select(*cols).collect()) == sorted(salted.select(*cols).collect())
+
+
+def test_correlation_of_constants_is_null(spark):
+    from sortie.operators import fleet
+    from sortie.operators.fleet import FEATURES
+
+    rows = [(1, 1, *([0.7 + (i % 7) / 10] * len(FEATURES))) for i in range(99)]
+    kept = spark.createDataFrame(rows, ["view_id", "had_fail", *FEATURES]).repartition(2)
+    assert [r["correlation"] for r in fleet.failure_correlation(kept).collect()] == [None] * len(FEATURES)
+    rows = [(1, i % 2, *([0.7] * len(FEATURES))) for i in range(107)]
+    kept = spark.createDataFrame(rows, ["view_id", "had_fail", *FEATURES]).repartition(3)
+    assert [r["correlation"] for r in fleet.failure_correlation(kept).collect()] == [None] * len(FEATURES)

@@ -13,6 +13,15 @@ WINDOW_HEADER = ["t_s", "event", "voltage_v", "temp_c", "link_q", "cpu_load_pct"
 LOG_HEADER = ["session_id", "t_s", "voltage_v", "current_a", "temp_c", "cpu_load_pct", "link_q", "event", "fail_reason"]
 
 
+def _read_window(folder: str) -> list[list[str]]:
+    """Data lines of an export that begins with one header, over all its part files."""
+    parts = sorted(glob.glob(os.path.join(folder, "part-*")))
+    assert parts, folder
+    lines = list(csv.reader(line for path in parts for line in open(path, newline="", encoding="utf-8")))
+    assert lines[0] == WINDOW_HEADER
+    return lines[1:]
+
+
 def _read_folder(folder: str, header: list[str]) -> list[list[str]]:
     """Data lines of every part file in part order, checking each file's header."""
     rows = []
@@ -33,7 +42,7 @@ def test_window_export_files_match_important_rows(spark, data_root, workdir):
         expected[r["request_id"]].append((r["t_s"], r["event"] or "", r["fail_reason"] or ""))
     assert report
     for r in report:
-        rows = _read_folder(f"{workdir}/request_id={r['request_id']}", WINDOW_HEADER)
+        rows = _read_window(f"{workdir}/request_id={r['request_id']}/file_name={r['file_name']}".replace(":", "%3A"))
         got = [(int(x[0]), x[1], x[7]) for x in rows]
         assert len(rows) == r["rows"] == len(expected[r["request_id"]])
         assert [g[0] for g in got] == sorted(e[0] for e in expected[r["request_id"]])

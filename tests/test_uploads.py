@@ -114,3 +114,44 @@ def test_no_session_files_is_an_error(spark, tmp_path):
     empty.write.mode("overwrite").parquet(str(tmp_path / "log_files.parquet"))
     with pytest.raises(loading.NoSessionFiles):
         loading.csv_ingest(spark, str(tmp_path))
+
+
+def _lines(spark, files):
+    df = raw_logs.classify_files(spark.createDataFrame(files, "batch_id BIGINT, path STRING, content STRING"))
+    return loading.session_lines(df), df
+
+
+def test_wide_header_doubled_quotes_and_huge_time(spark):
+    # made-up uploads: 40 leading columns, text with doubled quotes, a time beyond any integer
+    extra = ",".join(f"x{i}" for i in range(40))
+    files = [
+        (1, "up/b1/S1.csv", f"{extra},session_id,t_s,event,fail_reason\n{',' * 40}S1,0,OK,\"say \"\"hi\"\", ok\"\n"),
+        (2, "up/b2/S2.csv", "session_id,t_s,event\nS2,12345678901234567890,OK\n"),
+    ]
+    lines, df = _lines(spark, files)
+    status = {r["batch_id"]: r["status"] for r in loading.statuses(df, lines).collect()}
+    assert status == {1: "loaded", 2: "bad_time"}
+    row = lines.where("batch_id = 1").first()
+    assert (row["session_id"], row["t_s"], row["fail_reason"]) == ("S1", 0, 'say "hi", ok')
+
+
+def test_loads_without_rows(spark, workdir):
+    # made-up uploads: every batch rejected; then a batch loaded and reloaded with a header alone
+    bad = _lines(spark, [(3, "up/b3/S6.csv", CANON + "\nS6,x,1,1,1,1,1,OK,\n")])[1]
+    assert loading.merge_batches(spark, f"{workdir}/a", bad).count() == 0
+    full = _lines(spark, [(1, "up/b1/S1.csv", CANON + "\nS1,0,1,1,1,1,1,OK,\n")])[1]
+    bare = _lines(spark, [(1, "up/b1/S1.csv", CANON + "\n")])[1]
+    assert loading.merge_batches(spark, f"{workdir}/b", full).count() == 1
+    assert loading.merge_batches(spark, f"{workdir}/b", bare).count() == 0
+
+
+def test_plain_folder_of_logs(spark, workdir):
+    import os
+
+    os.makedirs(f"{workdir}/raw")
+    for name in ("S1.csv", "S2.csv"):
+        with open(f"{workdir}/raw/{name}", "w", encoding="utf-8") as f:
+            f.write(f"{CANON}\n{name[:2]},0,1,1,1,1,1,OK,\n{name[:2]},1,1,1,1,1,1,OK,\n")
+    files = raw_logs.classify_files(raw_logs.read_log_folder(spark, f"{workdir}/raw/S*.csv", 1), folder_prefix=None)
+    assert files.count() == 2
+    assert loading.session_lines(files).count() == 4
