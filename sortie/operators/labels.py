@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 from sortie.config import DEFAULT_THRESHOLDS, EVENT_FAIL, SENSOR_COLUMNS, TELEMETRY_COLUMNS, Thresholds
 from sortie.functions import columns as C
 
+# Parts over which a session's samples are spread in joins on the session.
+SPREAD = 32
+
 
 def normalize_samples(telemetry: DataFrame) -> DataFrame:
     """NaN readings become NULL and a missing failure reason becomes ``""``.
@@ -49,6 +52,17 @@ def sample_flags(telemetry: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOL
     )
 
 
+def join_per_session(telemetry: DataFrame, facts: DataFrame, keys: tuple[str, ...] = ("session_id",)) -> DataFrame:
+    """Left-join one row of ``facts`` per session to its samples.
+
+    Samples are spread over ``SPREAD`` parts by their time and the facts
+    repeated for each part, so no task gets all samples of a long session.
+    """
+    parts = facts.withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))))
+    samples = telemetry.withColumn("_part", F.pmod(F.hash("t_s"), F.lit(SPREAD)))
+    return samples.join(parts, [*keys, "_part"], "left").drop("_part")
+
+
 def failure_latch(
     telemetry: DataFrame,
     trigger: Column | None = None,
@@ -59,9 +73,8 @@ def failure_latch(
 
     ``trigger`` defaults to ``event == 'FAIL'`` and ``reason`` to the row's
     ``fail_reason`` (NULL read as ``""``). The latch time and reason are found
-    with one aggregate per session over the trigger rows and joined back;
-    Spark's adaptive execution broadcasts the latch table when its measured
-    size is small and otherwise splits a hot session's partition.
+    with one aggregate per session over the trigger rows and joined back
+    (see :func:`join_per_session`).
     """
     trigger = C.is_fail() if trigger is None else F.coalesce(trigger, F.lit(False))
     reason = F.coalesce(F.col("fail_reason"), F.lit("")) if reason is None else F.coalesce(reason, F.lit(""))
@@ -70,7 +83,7 @@ def failure_latch(
         .groupBy(*keys)
         .agg(F.min("t_s").alias("_latch_t"), F.min(F.struct(F.col("t_s"), reason.alias("r")))["r"].alias("_latch_reason"))
     )
-    joined = telemetry.join(latches, list(keys), "left")
+    joined = join_per_session(telemetry, latches, keys)
     latched = F.col("_latch_t").isNotNull() & (F.col("t_s") >= F.col("_latch_t"))
     out_cols = []
     for c in telemetry.columns:

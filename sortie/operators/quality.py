@@ -11,16 +11,18 @@ from sortie.sources import manifests
 def key_violations(telemetry: DataFrame, keys: tuple[str, ...] = ("session_id", "t_s")) -> DataFrame:
     """Every key that occurs more than once, with its copies and distinct full rows.
 
-    Two aggregates: rows are first grouped on all their columns (grouping
-    treats NULL as equal to NULL and NaN as equal to NaN), then those groups
-    are counted per key. Both combine map-side, so a repeated key never
-    gathers its rows in one task.
+    Keys are counted first, on the key columns alone. Only the rows of
+    repeated keys are then grouped on all their columns (grouping treats NULL
+    as equal to NULL and NaN as equal to NaN) and counted per key. All
+    aggregates combine map-side, so a repeated key never gathers its rows in
+    one task.
     """
-    distinct_rows = telemetry.groupBy(*telemetry.columns).agg(F.count(F.lit(1)).alias("_c"))
+    repeated = telemetry.groupBy(*keys).count().where(F.col("count") > 1).select(*keys)
+    rows = telemetry.join(repeated, list(keys), "left_semi")
+    distinct_rows = rows.groupBy(*telemetry.columns).agg(F.count(F.lit(1)).alias("_c"))
     return (
         distinct_rows.groupBy(*keys)
         .agg(F.sum("_c").cast("bigint").alias("copies"), F.count(F.lit(1)).alias("distinct_rows"))
-        .where(F.col("copies") > 1)
     )
 
 
@@ -83,16 +85,23 @@ def sample_coverage(telemetry: DataFrame) -> DataFrame:
 
     Work is keyed on ``(session_id, t_s)`` until the last combine, so a hot
     session spreads over all tasks. A gap run starts after every sampled
-    second whose next second has no sample, except the last one.
+    second whose next second has no sample, except the last one. To see that,
+    each sample also counts as a follower of the second before its own.
     """
-    per_second = telemetry.groupBy("session_id", "t_s").agg(F.count(F.lit(1)).alias("_c"))
-    followed = per_second.select("session_id", (F.col("t_s") - 1).alias("t_s"), F.lit(True).alias("_followed"))
-    marked = per_second.join(followed, ["session_id", "t_s"], "left")
+    seconds = F.array(
+        F.struct(F.col("t_s").alias("t_s"), F.lit(1).alias("n")), F.struct((F.col("t_s") - 1).alias("t_s"), F.lit(0).alias("n"))
+    )
+    marked = (
+        telemetry.select("session_id", F.inline(seconds))
+        .groupBy("session_id", "t_s")
+        .agg(F.sum("n").alias("_c"), F.min("n").alias("_least"))
+        .where(F.col("_c") > 0)
+    )
     agg = marked.groupBy("session_id").agg(
         F.min("t_s").alias("t_min"),
         F.max("t_s").alias("t_max"),
         F.count(F.lit(1)).alias("sampled_seconds"),
-        F.count_if(F.col("_followed").isNull()).alias("_ends"),
+        F.count_if(F.col("_least") == 1).alias("_ends"),
         F.sum("_c").cast("bigint").alias("rows_total"),
     )
     span = F.col("t_max") - F.col("t_min") + 1

@@ -31,7 +31,8 @@ def session_rollup(
     ``first_fail_t_s`` (least t_s of a FAIL row), ``had_fail``,
     ``fail_reason`` (reason on a FAIL row at the first failure, NULL read as
     ``""``; the least such reason when FAIL rows at that second disagree),
-    ``rows_total`` and the four feature fractions.
+    ``rows_total``, the four feature fractions and the first second at which
+    each sensor breached its threshold. Spark computes only those that are used.
     """
     fail_t = F.when(C.is_fail(), F.col("t_s"))
     agg = telemetry.groupBy(*keys).agg(
@@ -46,6 +47,9 @@ def session_rollup(
         F.count_if(C.battery_sag(thresholds)).alias("_battery"),
         F.count_if(C.link_drop(thresholds)).alias("_link"),
         F.count_if(C.overheat(thresholds)).alias("_heat"),
+        F.min(F.when(C.battery_sag(thresholds), F.col("t_s"))).alias("first_battery_sag_t_s"),
+        F.min(F.when(C.link_drop(thresholds), F.col("t_s"))).alias("first_link_drop_t_s"),
+        F.min(F.when(C.overheat(thresholds), F.col("t_s"))).alias("first_overheat_t_s"),
     )
     n = F.col("rows_total")
     return agg.select(
@@ -61,6 +65,9 @@ def session_rollup(
         F.coalesce(C.safe_ratio(F.col("_battery"), n), F.lit(0.0)).alias("battery_sag_pct"),
         F.coalesce(C.safe_ratio(F.col("_link"), n), F.lit(0.0)).alias("link_drop_pct"),
         F.coalesce(C.safe_ratio(F.col("_heat"), n), F.lit(0.0)).alias("overheat_pct"),
+        "first_battery_sag_t_s",
+        "first_link_drop_t_s",
+        "first_overheat_t_s",
     )
 
 

@@ -119,9 +119,15 @@ def window_export(spark: SparkSession, data_dir: str, out_dir: str | None = None
     )
 
 
+def session_drilldown(spark: SparkSession, data_dir: str, session_id: str = "S000000000") -> DataFrame:
+    """One session's whole sample series in ``t_s`` order, with display buckets and its focus window."""
+    return DD.open_session(tables.telemetry_samples(spark, data_dir), session_id)
+
+
 def session_card(spark: SparkSession, data_dir: str) -> DataFrame:
     """Class, score, failure facts and features of each served request's session."""
-    served = served_requests(spark, data_dir)[1].select("request_id", "session_id")
+    # The join to the fleet decides which requests can be served.
+    served = tables.drilldown_requests(spark, data_dir).select("request_id", "session_id")
     fleet = scoring.scored_fleet(spark, data_dir, with_stamps=False)
     return served.join(fleet, "session_id", "inner").select(
         "request_id",
@@ -171,6 +177,12 @@ def failure_context_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB)
 
+SESSION_DRILLDOWN_SQL = """WITH s AS (SELECT * FROM telemetry_samples WHERE session_id = 'S000000000'),
+b AS (SELECT min(t_s) AS lo, max(t_s) AS hi, min(t_s) FILTER (event = 'FAIL') AS fail FROM s)
+SELECT s.*, CASE WHEN event = 'FAIL' THEN 'FAIL' WHEN starts_with(event, 'WARN') THEN 'WARN' ELSE 'OK' END AS bucket,
+  CASE WHEN fail IS NULL THEN t_s >= hi - 120 ELSE t_s BETWEEN fail - 60 AND fail + 60 END AS in_focus
+FROM s, b"""
+
 BOUNDS_CTE = """
 tbounds AS (
   SELECT session_id, min(t_s) AS t_min, max(t_s) AS t_max, min(CASE WHEN event = 'FAIL' THEN t_s END) AS fail_t

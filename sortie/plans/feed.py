@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sortie.operators import labels, quality, sessions
+from sortie.operators import episodes, labels, quality, sessions
 from sortie.runtime import output_dir, reliable_checkpoint
 from sortie.sources import manifests, tables, versioned
 
@@ -83,6 +83,43 @@ def feed_table_rebuild(spark: SparkSession, data_dir: str, out_dir: str | None =
     )
 
 
+def repair_tables(spark: SparkSession, telemetry: DataFrame, manifest_table: DataFrame, root: str) -> DataFrame:
+    """Load a feed with repeated keys: merge exact repeats, quarantine contradictory samples.
+
+    Publishes four tables under ``root`` together, replacing the current ones:
+    ``telemetry`` (one row per key), ``quarantine`` (every different row of the
+    keys whose rows disagree), ``sessions`` (from that telemetry) and
+    ``load_counts`` (rows read, merged, quarantined and loaded). Returns the
+    telemetry table.
+    """
+    version = versioned.new_version(root)
+    rows = labels.normalize_samples(telemetry)
+    columns = rows.columns
+    rows = versioned.add_table(spark, version, "distinct_rows", rows.groupBy(*columns).agg(F.count(F.lit(1)).alias("copies")))
+    contradictory = rows.groupBy("session_id", "t_s").count().where(F.col("count") > 1).select("session_id", "t_s")
+    keys = ["session_id", "t_s"]
+    quarantine = versioned.add_table(spark, version, "quarantine", rows.join(contradictory, keys, "left_semi").select(*columns))
+    loaded = versioned.add_table(spark, version, "telemetry", rows.join(quarantine.select(*keys).distinct(), keys, "left_anti").select(*columns))
+    versioned.add_table(spark, version, "sessions", sessions.sessions_table(loaded, manifests.session_stamps(manifest_table)))
+    read = rows.agg(F.coalesce(F.sum("copies"), F.lit(0)).alias("read"), F.count(F.lit(1)).alias("different")).first()
+    counts = (read["read"], read["read"] - read["different"], quarantine.count(), loaded.count())
+    versioned.add_table(spark, version, "load_counts", spark.createDataFrame(
+        [counts], "rows_read BIGINT, rows_merged BIGINT, rows_quarantined BIGINT, rows_loaded BIGINT"))
+    versioned.make_current(spark, version)
+    return loaded
+
+
+def feed_repair_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Build the stored tables from a feed with repeated keys; returns the telemetry table."""
+    root = out_dir or output_dir(spark, "repaired_feed")
+    return repair_tables(spark, tables.telemetry_samples(spark, data_dir), tables.flight_manifests(spark, data_dir), root)
+
+
+def degradation_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every unbroken stretch in which battery, link or temperature stays past its threshold."""
+    return episodes.degradation_episodes(tables.telemetry_samples(spark, data_dir))
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB)
 
@@ -97,6 +134,23 @@ NORMALIZE_SAMPLES_SQL = f"""SELECT session_id, t_s, {_reading("voltage_v")} AS v
   coalesce(fail_reason, '') AS fail_reason
 FROM telemetry_samples"""
 
+FEED_REPAIR_LOAD_SQL = f"""WITH d AS (SELECT DISTINCT * FROM ({NORMALIZE_SAMPLES_SQL}))
+SELECT * FROM d WHERE (session_id, t_s) IN (SELECT (session_id, t_s) FROM d GROUP BY session_id, t_s HAVING count(*) = 1)"""
+
+# Runs by the difference of a second and its rank, which stays the same within a run.
+DEGRADATION_EPISODES_SQL = f"""WITH b AS (
+  SELECT session_id, t_s, 'voltage_v' AS signal, voltage_v AS v, -voltage_v AS badness FROM telemetry_samples
+  WHERE {_reading("voltage_v")} < 13.2::DOUBLE
+  UNION ALL SELECT session_id, t_s, 'link_q', link_q, -link_q FROM telemetry_samples WHERE {_reading("link_q")} < 0.45::DOUBLE
+  UNION ALL SELECT session_id, t_s, 'temp_c', temp_c, temp_c FROM telemetry_samples WHERE {_reading("temp_c")} > 85.0::DOUBLE
+),
+s AS (SELECT session_id, signal, t_s, max({{'b': badness, 'v': v}}) AS worst FROM b GROUP BY ALL),
+r AS (SELECT *, t_s - row_number() OVER (PARTITION BY session_id, signal ORDER BY t_s) AS run FROM s),
+f AS (SELECT session_id, min(t_s) AS fail_t FROM telemetry_samples WHERE event = 'FAIL' GROUP BY session_id)
+SELECT r.session_id, signal, min(t_s) AS start_t_s, max(t_s) AS end_t_s, count(*) AS seconds, max(worst).v AS worst_value,
+  coalesce(min(t_s) >= any_value(fail_t), false) AS after_failure
+FROM r LEFT JOIN f USING (session_id) GROUP BY r.session_id, signal, run"""
+
 EVENT_LABELS_SQL = f"""SELECT session_id, t_s,
   CASE WHEN coalesce({_reading("temp_c")} > 85.0::DOUBLE, false) THEN 'WARN_TEMP'
     WHEN coalesce({_reading("link_q")} < 0.45::DOUBLE, false) THEN 'WARN_LINK'

@@ -273,6 +273,7 @@ def fleet_dashboard(spark: SparkSession, data_dir: str, out_dir: str | None = No
     for name, df in panels.items():
         if out_dir:
             df.write.mode("overwrite").parquet(f"{out_dir}/{name}")
+            df = spark.read.parquet(f"{out_dir}/{name}")
         rows = df.select(
             "view_id", F.lit(name).alias("panel"), F.to_json(F.struct(*[c for c in df.columns if c != "view_id"])).alias("row")
         )

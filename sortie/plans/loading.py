@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from sortie.config import CSV_WRITE_OPTIONS, TELEMETRY_COLUMNS
 from sortie.operators import batches, sessions
 from sortie.runtime import broadcast_if_small, output_dir, reliable_checkpoint
-from sortie.sources import raw_logs, tables
+from sortie.sources import raw_logs, tables, versioned
 
 
 class NoSessionFiles(FileNotFoundError):
@@ -80,6 +80,33 @@ def raw_batch_load(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     return load_batches(classified_files(spark, data_dir), out_dir or output_dir(spark, "raw_batches"))
 
 
+def load_log_folder(spark: SparkSession, folder: str, out: str) -> DataFrame:
+    """Load one plain folder of ``S*.csv`` session logs and its optional ``manifest.json``.
+
+    The folder may have any name. Without a session file this is an error.
+    Lines and keys are checked before anything is written: a blank id, an
+    unusable time or a repeated (session, second) key refuses the load, which
+    then returns no rows and leaves the stored tables alone. Otherwise the
+    ``telemetry``, ``sessions`` and ``load_counts`` tables under ``out`` are
+    replaced together. Returns the sessions.
+    """
+    files = raw_logs.classify_files(raw_logs.read_log_folder(spark, folder, 0), folder_prefix=None)
+    if files.where("is_session_file").isEmpty():
+        raise NoSessionFiles(f"no file in {folder} matches the session file pattern S*.csv")
+    lines = session_lines(files)
+    status = statuses(files, lines)
+    loaded = batches.loaded_telemetry(lines, status)
+    summary = batches.batch_sessions(loaded, status).drop("batch_id")
+    if status.first()["status"] != "loaded":
+        return spark.createDataFrame([], summary.schema)
+    version = versioned.new_version(out)
+    versioned.add_table(spark, version, "telemetry", loaded.drop("batch_id"))
+    stored = versioned.add_table(spark, version, "sessions", summary)
+    versioned.add_table(spark, version, "load_counts", status.select("telemetry_rows", "sessions"))
+    versioned.make_current(spark, version)
+    return stored
+
+
 def csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every data line of every readable session file, matched by column name, repeats kept."""
     files = classified_files(spark, data_dir)
@@ -124,6 +151,13 @@ def merged_telemetry(spark: SparkSession, store: str) -> DataFrame:
     return batches.latest_per_session(current).select(*TELEMETRY_COLUMNS, "batch_id")
 
 
+def merged_stamps(spark: SparkSession, store: str) -> DataFrame:
+    """``session_id, generated_at`` of each session's latest loaded batch."""
+    status = spark.read.schema("generated_at STRING, batch_id BIGINT").parquet(f"{store}/batches/status")
+    latest = merged_telemetry(spark, store).select("session_id", "batch_id").distinct()
+    return latest.join(status, "batch_id").select("session_id", "generated_at")
+
+
 # Session ids made only of these characters name their log folder as written. Any other id
 # (blanks, slashes, colons, empty text) is named by "~" and its hex code; such names never
 # clash with a plain id, so every session keeps its own folder.

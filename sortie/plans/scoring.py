@@ -22,8 +22,9 @@ from sortie.config import (
     Thresholds,
     Weights,
 )
+from sortie.functions import columns as C
 from sortie.operators import fleet as FL
-from sortie.operators import ordering, scoring, sessions
+from sortie.operators import episodes, ordering, scoring, sessions, weight_fit
 from sortie.operators.ordering import RiskCalibration
 from sortie.runtime import output_dir, reliable_checkpoint
 from sortie.sources import manifests, tables
@@ -186,18 +187,35 @@ def session_scoring_run(spark: SparkSession, data_dir: str, out_dir: str | None
 
     Writes the scored fleet as Parquet (``<out>/scored_fleet``, replacing the
     previous table) and as a CSV export with a header
-    (``<out>/scored_fleet_csv``, overwriting), and returns the stored table.
-    The summary and worst-ten reports are :func:`fleet_summary` and
-    :func:`worst_sessions` over the same table.
+    (``<out>/scored_fleet_csv``, overwriting), reports on the stored table
+    (see :func:`write_reports`) and returns it.
     """
     out = out_dir or output_dir(spark, "scoring_run")
     fleet = scored_fleet(spark, data_dir)
     fleet.write.mode("overwrite").parquet(f"{out}/scored_fleet")
     stored = spark.read.parquet(f"{out}/scored_fleet")
     write_fleet_csv(stored, f"{out}/scored_fleet_csv")
+    write_reports(stored, out)
     return stored
 
 
+def write_reports(fleet: DataFrame, out: str) -> None:
+    """Store the one-line summary and the ten worst sessions of a stored fleet as JSON lines."""
+    summarize_fleet(fleet).write.mode("overwrite").json(f"{out}/fleet_summary")
+    worst = fleet.orderBy(*C.worst_first()).limit(WORST_N_SUMMARY).select(*WORST_COLUMNS)
+    worst.write.mode("overwrite").json(f"{out}/worst_sessions")
+
+
+def weak_subsystems(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What battery, link and thermal trouble cost the fleet, and which failures the sensors bear out."""
+    return episodes.weak_subsystems(tables.telemetry_samples(spark, data_dir))
+
+
+def penalty_weight_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How strongly each kind of early degradation goes with failing, learned from the fleet."""
+    return weight_fit.fit_penalty_weights(weight_fit.early_features(tables.telemetry_samples(spark, data_dir)))
+
+
 def write_fleet_csv(fleet: DataFrame, path: str) -> None:
     """CSV export of a scored fleet with a header, overwriting.
 
@@ -451,3 +469,17 @@ SELECT session_id, CAST(first_fail_t_s IS NOT NULL AS INTEGER) AS had_fail, firs
   first_battery_sag_t_s, first_link_drop_t_s, first_overheat_t_s, earliest_breach_t_s,
   first_fail_t_s - earliest_breach_t_s AS breach_lead_s
 FROM breach"""
+
+WEAK_SUBSYSTEMS_SQL = """WITH f AS (SELECT session_id, min({'t': t_s, 'r': coalesce(fail_reason, '')}) AS first
+  FROM telemetry_samples WHERE event = 'FAIL' GROUP BY session_id),
+x AS (SELECT t.session_id, f.first, unnest([
+    {'subsystem': 'battery', 'weight': 20, 'reason': 'battery_sag', 'hit': voltage_v < 13.2::DOUBLE AND NOT isnan(voltage_v)},
+    {'subsystem': 'link', 'weight': 15, 'reason': 'link_drop', 'hit': link_q < 0.45::DOUBLE AND NOT isnan(link_q)},
+    {'subsystem': 'thermal', 'weight': 15, 'reason': 'overheat', 'hit': temp_c > 85.0::DOUBLE AND NOT isnan(temp_c)}]) AS u, t.t_s
+  FROM telemetry_samples t LEFT JOIN f USING (session_id)),
+p AS (SELECT session_id, u.subsystem AS subsystem, any_value(u.weight) AS weight, count_if(u.hit) / count(*) AS share,
+    coalesce(any_value(first.r) = any_value(u.reason), false) AS blamed, coalesce(bool_or(u.hit AND t_s <= first.t), false) AS seen
+  FROM x GROUP BY ALL)
+SELECT subsystem, count_if(share > 0)::BIGINT AS affected_sessions, sum(weight * share) AS points_lost,
+  count_if(blamed)::BIGINT AS blamed_failures, count_if(blamed AND seen)::BIGINT AS confirmed_failures
+FROM p GROUP BY subsystem"""

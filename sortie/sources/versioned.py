@@ -28,10 +28,26 @@ def read_current(spark: SparkSession, root: str, name: str) -> DataFrame | None:
     return None if version is None else spark.read.parquet(f"{root}/{version}/{name}")
 
 
+def new_version(root: str) -> str:
+    """The folder of a version to be; readers don't see it before :func:`make_current`."""
+    return f"{root}/v-{uuid.uuid4().hex}"
+
+
+def add_table(spark: SparkSession, version: str, name: str, df: DataFrame) -> DataFrame:
+    """Write a table into a new version and return it as stored."""
+    df.write.mode("errorifexists").parquet(f"{version}/{name}")
+    return spark.read.schema(df.schema).parquet(f"{version}/{name}")
+
+
+def make_current(spark: SparkSession, version: str) -> None:
+    root, name = version.rsplit("/", 1)
+    spark.createDataFrame([(name,)], "value STRING").coalesce(1).write.mode("overwrite").text(f"{root}/_current")
+
+
 def publish(spark: SparkSession, root: str, tables: dict[str, DataFrame]) -> str:
     """Write every table into a new version folder, then make it current."""
-    version = f"v-{uuid.uuid4().hex}"
+    version = new_version(root)
     for name, df in tables.items():
-        df.write.mode("errorifexists").parquet(f"{root}/{version}/{name}")
-    spark.createDataFrame([(version,)], "value STRING").coalesce(1).write.mode("overwrite").text(f"{root}/_current")
-    return version
+        add_table(spark, version, name, df)
+    make_current(spark, version)
+    return version.rsplit("/", 1)[1]

@@ -24,6 +24,7 @@ JOBS = [
         "risk_classes_custom_fractions",
         "reason_by_risk_class",
         "degradation_onset",
+        "weak_subsystems",
     )
 ] + [
     (fleet, name)
@@ -57,6 +58,7 @@ JOBS = [
         "session_telemetry",
         "worst_session_drilldown",
         "failure_context_windows",
+        "session_drilldown",
     )
 ] + [
     (feed, name)
@@ -70,6 +72,8 @@ JOBS = [
         "manifest_reconciliation",
         "feed_table_rebuild",
         "sample_coverage",
+        "degradation_episodes",
+        "feed_repair_load",
     )
 ] + [(loading, "manifest_scan")]
 
