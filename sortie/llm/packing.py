@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sortie.llm.text import WordEncoder, batches
+from sortie.llm.text import batches, word_encoder
 from sortie.runtime import reliable_checkpoint
 
 LENGTH = 2048
@@ -43,7 +43,7 @@ def cut_documents(docs: DataFrame, tokenizer: str, id_col: str, text_col: str, l
     """(id, piece, start, length, ids_crc32) of every piece of every document."""
 
     def cut(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(tokenizer)
+        encoder = word_encoder(tokenizer)
         for part in batches(parts, 500):
             rows, pieces = [], []
             for k, ids in enumerate(encoder.encode(part.column(1).to_pylist())):

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 
 import pyarrow as pa
 
@@ -76,3 +77,9 @@ class WordEncoder:
             self._learn(missing)
         known = self.known.__getitem__
         return [b"".join(map(known, pieces)) if pieces is not None else self._ids([text or ""])[0] for text, pieces in zip(texts, cut)]
+
+
+@lru_cache(maxsize=1)
+def word_encoder(path: str) -> WordEncoder:
+    """The encoder of this process. Tasks that follow each other in one worker share what it has learned."""
+    return WordEncoder(path)

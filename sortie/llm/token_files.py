@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sortie.llm import range_coder
-from sortie.llm.text import WordEncoder, batches
+from sortie.llm.text import batches, word_encoder
 from sortie.runtime import output_dir
 
 END = bytes(4)
@@ -39,7 +39,7 @@ def write_token_file(docs: DataFrame, path: str, tokenizer: str, id_col: str = "
     """Encode and write all documents, ordered by id, to a new folder."""
 
     def segments(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(tokenizer)
+        encoder = word_encoder(tokenizer)
         n_ids, shard, begun = encoder.tokenizer.get_vocab_size(), TaskContext.get().partitionId(), 0
         ids: list = []
         texts: list[bytes] = []
