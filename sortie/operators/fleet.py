@@ -22,18 +22,11 @@ from sortie.runtime import broadcast_if_small
 
 FEATURES = ("battery_sag_pct", "link_drop_pct", "overheat_pct", "warning_density")
 
-# Views expanded by class never exceed this many rows before they are broadcast.
-VIEW_CLASS_MAX_ROWS = 100_000
-# Buckets the class join is spread over when the views are too many to broadcast.
+# Buckets the join of sessions and views on the class is spread over.
 VIEW_SALT_BUCKETS = 256
 
 
-def apply_views(
-    fleet: DataFrame,
-    views: DataFrame,
-    max_broadcast_rows: int = VIEW_CLASS_MAX_ROWS,
-    salt_buckets: int = VIEW_SALT_BUCKETS,
-) -> DataFrame:
+def apply_views(fleet: DataFrame, views: DataFrame, salt_buckets: int = VIEW_SALT_BUCKETS) -> DataFrame:
     """One row per (view, kept session): ``view_id`` plus the fleet's columns.
 
     A session is kept when: ``risk_classes`` is NULL or contains its class
@@ -43,12 +36,10 @@ def apply_views(
     exactly, so a lower-case class or a padded reason matches nothing.
 
     Views are expanded into the classes they keep and joined on the class.
-    They are broadcast when a count shows at most ``max_broadcast_rows``
-    (view, class) rows. Beyond that, a plain shuffle join on three class
-    keys would leave three busy tasks. Instead each session goes to one of
+    There are only three, so each session also goes to one of
     ``salt_buckets`` buckets by a hash of its id, and each view to all of
-    them, so the join spreads over many tasks and gives the same rows on
-    every recomputation.
+    them. Spark broadcasts the views while they are small; otherwise the
+    buckets spread the join over many tasks.
     """
     classes = F.when(F.col("risk_classes").isNull(), F.array(*[F.lit(c) for c in RISK_CLASSES])).otherwise(
         F.col("risk_classes")
@@ -65,12 +56,9 @@ def apply_views(
         .where(F.col("risk_class").isNotNull())
         .dropDuplicates(["view_id", "risk_class"])
     )
-    if view_classes.limit(max_broadcast_rows + 1).count() <= max_broadcast_rows:
-        joined = fleet.join(F.broadcast(view_classes), "risk_class", "inner")
-    else:
-        salted_views = view_classes.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salt_buckets - 1))))
-        salted_fleet = fleet.withColumn("_salt", F.pmod(F.xxhash64("session_id"), F.lit(salt_buckets)).cast("int"))
-        joined = salted_fleet.join(salted_views, ["risk_class", "_salt"], "inner").drop("_salt")
+    salted_views = view_classes.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salt_buckets - 1))))
+    salted_fleet = fleet.withColumn("_salt", F.pmod(F.xxhash64("session_id"), F.lit(salt_buckets)).cast("int"))
+    joined = salted_fleet.join(salted_views, ["risk_class", "_salt"], "inner").drop("_salt")
     score = F.col("reliability_score")
     keep = (
         (F.col("_min").isNull() | (score >= F.col("_min")))

@@ -8,8 +8,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Rows a side may hold and still be broadcast to every executor.
-BROADCAST_MAX_ROWS = 2_000_000
+# Bytes of text a side may hold and still be broadcast to every executor.
+BROADCAST_MAX_BYTES = 128 * 1024 * 1024
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -49,11 +49,12 @@ def reliable_checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Hint a broadcast only after counting that ``df`` is small enough.
+def broadcast_if_small(df: DataFrame, max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
+    """Hint a broadcast only after measuring that ``df`` is small enough.
 
+    The size is that of all rows written as JSON, added up where the rows are.
     Above the bound the plain DataFrame is returned and Spark plans a shuffle
     join instead, so a side that grows with the data never floods executors.
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    size = df.select(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    return F.broadcast(df) if size <= max_bytes else df

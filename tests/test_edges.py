@@ -170,8 +170,8 @@ def test_sample_coverage_gaps_and_repeats(spark):
         assert row["coverage"] == pytest.approx(len(distinct) / span)
 
 
-@pytest.mark.parametrize("max_rows", [0, 1000])
-def test_session_series_keeps_each_request_in_time_order(spark, max_rows):
+@pytest.mark.parametrize("salts", [1, 7])
+def test_session_series_keeps_each_request_in_time_order(spark, salts):
     from sortie.operators import drilldown
 
     schema = (
@@ -188,25 +188,25 @@ def test_session_series_keeps_each_request_in_time_order(spark, max_rows):
     requests = spark.createDataFrame(
         [(1, "HOT"), (2, "s1"), (3, "HOT"), (4, "nope"), (5, "s2"), (6, "hot")], "request_id BIGINT, session_id STRING"
     )
-    out = drilldown.session_series(telemetry, requests, max_rows=max_rows).select("request_id", "t_s").collect()
+    out = drilldown.session_series(telemetry, requests, salts=salts).select("request_id", "t_s").collect()
     seen = {}
     for r in out:
         seen.setdefault(r["request_id"], []).append(r["t_s"])
     assert seen == {1: list(range(3000)), 2: [1, 3, 3, 5], 3: list(range(3000)), 5: [0]}
 
 
-def test_views_give_the_same_rows_when_too_many_to_broadcast(spark, data_root):
+def test_views_give_the_same_rows_however_they_are_spread(spark, data_root):
     from sortie.plans import scoring
     from sortie.sources import tables
 
     data_dir = f"{data_root}/odd"
     scored = scoring.scored_fleet(spark, data_dir, with_stamps=False)
     views = tables.fleet_views(spark, data_dir)
-    broadcast = fleet.apply_views(scored, views)
-    salted = fleet.apply_views(scored, views, max_broadcast_rows=0, salt_buckets=5)
+    whole = fleet.apply_views(scored, views, salt_buckets=1)
+    salted = fleet.apply_views(scored, views.hint("merge"), salt_buckets=5)
     cols = ["view_id", "session_id", "risk_class", "reliability_score"]
-    assert broadcast.count() > 0
-    assert sorted(broadcast.select(*cols).collect()) == sorted(salted.select(*cols).collect())
+    assert whole.count() > 0
+    assert sorted(whole.select(*cols).collect()) == sorted(salted.select(*cols).collect())
 
 
 def test_correlation_of_constants_is_null(spark):
