@@ -28,7 +28,6 @@ from sortie.llm.text import batches
 from sortie.runtime import reliable_checkpoint
 
 SAMPLE = 20_000  # most labelled documents that the model is fitted on, taken by a hash of their id
-LEXICON = 2000  # most entries
 STEM = 4  # fewest letters of an entry
 LONGEST = 12  # most letters of a stem that is not a word
 LEAST_PLACES = 8  # different preceding words an entry must have been seen after in toxic texts
@@ -178,7 +177,7 @@ def learn_lexicon(labelled: DataFrame) -> tuple[list[str], list[str], list[str]]
         counts.groupBy("stem").agg(F.sum("toxic").alias("toxic"), F.sum("other").alias("other"), F.bit_or("places").alias("places"), F.bit_or("texts").alias("texts"))
         .select("stem", "toxic", "other", (F.bit_count("texts") >= LEAST_PLACES).alias("sure"), ((F.bit_count("places") >= LEAST_PLACES) & (odds >= LEAST_ODDS)).alias("telling")).where(known | F.col("telling")))
     # The labelled sample is bounded, and so is the number of words in many places of it.
-    found = summed.where("telling").orderBy(F.desc("toxic"), "stem").limit(LEXICON).select("stem", "sure").collect()
+    found = summed.where("telling").select("stem", "sure").collect()
     stems = {r["stem"] for r in found if not r["stem"].endswith(WORD)}
     shortest = sorted(s for s in stems if not any(s[:k] in stems for k in range(STEM, len(s))))
     words = sorted(r["stem"].removesuffix(WORD) for r in found if r["sure"] and r["stem"].endswith(WORD))
