@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from sortie.config import DEFAULT_FRACTIONS, RISK_CLASSES, RiskFractions
 from sortie.functions import columns as C
+from sortie.operators import selection
 from sortie.runtime import broadcast_if_small, reliable_checkpoint
 
 
@@ -60,7 +61,7 @@ def positions(
 class RiskCalibration:
     """Risk classes of a fleet with the sizes and boundary scores behind them."""
 
-    table: DataFrame  # input columns + class_rank, risk_class, both thresholds
+    table: DataFrame  # input columns + risk_class, both thresholds, and class_rank where it was asked for
     n_sessions: int
     n_high: int
     n_medium: int
@@ -106,6 +107,40 @@ def risk_classes(
     return RiskCalibration(table, n, n_high if n else 0, n_med if n else 0, thr_high, thr_med)
 
 
+def class_sessions(
+    scored: DataFrame,
+    fractions: RiskFractions = DEFAULT_FRACTIONS,
+    score: str = "reliability_score",
+    key: str = "session_id",
+) -> RiskCalibration:
+    """The classes of :func:`risk_classes` without anyone's rank, and without sorting the fleet.
+
+    The last HIGH and the last MEDIUM session are selected exactly; every
+    session is then classed by comparing it with these two. ``scored`` is
+    read several times, so it should be a stored table.
+    """
+    if not isinstance(fractions, RiskFractions):
+        raise TypeError("fractions must be a RiskFractions")
+
+    def places(n: int) -> tuple[int, int]:
+        n_high, n_medium = fractions.class_sizes(n)
+        return n_high, min(n_high + n_medium, n)
+
+    n, found = selection.select_places(scored, places, score, key)
+    n_high, n_medium = fractions.class_sizes(n) if n else (0, 0)
+    high, medium = found or [selection.Boundary(None, None, None)] * 2
+    table = scored.select(
+        *scored.columns,
+        F.when(high.reached(score, key), F.lit(RISK_CLASSES[0]))
+        .when(medium.reached(score, key), F.lit(RISK_CLASSES[1]))
+        .otherwise(F.lit(RISK_CLASSES[2]))
+        .alias("risk_class"),
+        F.lit(high.score).cast("double").alias("risk_threshold_high"),
+        F.lit(medium.score).cast("double").alias("risk_threshold_medium"),
+    )
+    return RiskCalibration(table, n, n_high, n_medium, high.score, medium.score)
+
+
 def approx_risk_thresholds(
     scored: DataFrame,
     fractions: RiskFractions = DEFAULT_FRACTIONS,

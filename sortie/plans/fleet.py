@@ -1,8 +1,8 @@
 """Fleet dashboard jobs: saved views over the scored fleet and their reports.
 
-Each function takes ``(spark, data_dir)``. The scored fleet is classed over
-the whole fleet once and materialised as a reliable checkpoint, then every
-report filters it through the saved views.
+Each function takes ``(spark, data_dir)`` and reports on ``fleet``, a stored scored fleet such as
+:func:`sortie.plans.scoring.session_scoring_run` writes. Without one it scores the sample feed first.
+Views only filter: classes always come from the whole fleet.
 """
 
 from __future__ import annotations
@@ -30,77 +30,78 @@ VIEW_WORST_COLUMNS = (
 )
 
 
-def kept_sessions(spark: SparkSession, data_dir: str, with_stamps: bool = False) -> DataFrame:
+def kept_sessions(spark: SparkSession, data_dir: str, fleet: DataFrame | None = None) -> DataFrame:
     """(view, kept session) rows of every saved view over the scored fleet."""
-    fleet = reliable_checkpoint(scoring.scored_fleet(spark, data_dir, with_stamps=with_stamps))
+    if fleet is None:
+        fleet = scoring.scored_fleet(spark, data_dir, with_stamps=False)
     return FL.apply_views(fleet, tables.fleet_views(spark, data_dir))
 
 
-def view_class_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+def view_class_reasons(spark: SparkSession, data_dir: str, fleet: DataFrame | None = None) -> DataFrame:
     """Failure reasons inside each risk class, per saved view, over the sessions it keeps."""
-    return FL.reason_by_risk_class(kept_sessions(spark, data_dir), ("view_id",))
+    return FL.reason_by_risk_class(kept_sessions(spark, data_dir, fleet), ("view_id",))
 
 
-def fleet_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+def fleet_filter(spark: SparkSession, data_dir: str, fleet: DataFrame | None = None) -> DataFrame:
     """Which sessions each saved view keeps."""
-    return kept_sessions(spark, data_dir).select(
+    return kept_sessions(spark, data_dir, fleet).select(
         "view_id", "session_id", "risk_class", "reliability_score", "had_fail", "fail_reason"
     )
 
 
-def filter_facets(spark: SparkSession, data_dir: str) -> DataFrame:
+def filter_facets(spark: SparkSession, data_dir: str, fleet: DataFrame | None = None) -> DataFrame:
     """Options and bounds the fleet filters offer, from the whole scored fleet."""
-    return FL.filter_facets(scoring.scored_fleet(spark, data_dir, with_stamps=False))
+    return FL.filter_facets(scoring.scored_fleet(spark, data_dir, with_stamps=False) if fleet is None else fleet)
 
 
-def fleet_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+def fleet_kpis(spark: SparkSession, data_dir: str, fleet: DataFrame | None = None) -> DataFrame:
     """Headline numbers per saved view, including views that keep nothing."""
-    return FL.fleet_kpis(kept_sessions(spark, data_dir), tables.fleet_views(spark, data_dir))
+    return FL.fleet_kpis(kept_sessions(spark, data_dir, fleet), tables.fleet_views(spark, data_dir))
 
 
-def risk_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+def risk_distribution(spark: SparkSession, data_dir: str, fleet: DataFrame | None = None) -> DataFrame:
     """Kept sessions per risk class, per view."""
-    return FL.risk_distribution(kept_sessions(spark, data_dir))
+    return FL.risk_distribution(kept_sessions(spark, data_dir, fleet))
 
 
-def failure_reason_share(spark: SparkSession, data_dir: str) -> DataFrame:
+def failure_reason_share(spark: SparkSession, data_dir: str, fleet: DataFrame | None = None) -> DataFrame:
     """Root-cause mix among failed sessions with a reason, per view."""
-    return FL.failure_reason_share(kept_sessions(spark, data_dir))
+    return FL.failure_reason_share(kept_sessions(spark, data_dir, fleet))
 
 
-def median_ttf_by_reason(spark: SparkSession, data_dir: str) -> DataFrame:
+def median_ttf_by_reason(spark: SparkSession, data_dir: str, fleet: DataFrame | None = None) -> DataFrame:
     """Exact median time to first failure per reason, per view."""
-    return FL.median_ttf_by_reason(kept_sessions(spark, data_dir))
+    return FL.median_ttf_by_reason(kept_sessions(spark, data_dir, fleet))
 
 
-def approx_median_ttf_by_reason(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_median_ttf_by_reason(spark: SparkSession, data_dir: str, fleet: DataFrame | None = None) -> DataFrame:
     """Approximate median time to first failure per reason, per view."""
-    return FL.approx_median_ttf_by_reason(kept_sessions(spark, data_dir))
+    return FL.approx_median_ttf_by_reason(kept_sessions(spark, data_dir, fleet))
 
 
-def failure_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+def failure_correlation(spark: SparkSession, data_dir: str, fleet: DataFrame | None = None) -> DataFrame:
     """Pearson correlation of each feature with the failure flag, per view."""
-    return FL.failure_correlation(kept_sessions(spark, data_dir))
+    return FL.failure_correlation(kept_sessions(spark, data_dir, fleet))
 
 
-def score_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_histogram(spark: SparkSession, data_dir: str, fleet: DataFrame | None = None) -> DataFrame:
     """Scores of each view in 25 equal-width bins."""
-    return FL.score_histogram(kept_sessions(spark, data_dir))
+    return FL.score_histogram(kept_sessions(spark, data_dir, fleet))
 
 
-def rolling_failure_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+def rolling_failure_rate(spark: SparkSession, data_dir: str, fleet: DataFrame | None = None) -> DataFrame:
     """Rolling failure rate over seven consecutive sessions in id order, per view."""
-    return FL.rolling_failure_rate(kept_sessions(spark, data_dir))
+    return FL.rolling_failure_rate(kept_sessions(spark, data_dir, fleet))
 
 
-def session_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+def session_ranking(spark: SparkSession, data_dir: str, fleet: DataFrame | None = None) -> DataFrame:
     """Worst-first list of every session each view keeps."""
-    return FL.session_ranking(kept_sessions(spark, data_dir))
+    return FL.session_ranking(kept_sessions(spark, data_dir, fleet))
 
 
-def view_worst_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+def view_worst_sessions(spark: SparkSession, data_dir: str, fleet: DataFrame | None = None) -> DataFrame:
     """The thirty least reliable sessions kept by each view."""
-    top = FL.view_worst_sessions(kept_sessions(spark, data_dir), WORST_N_VIEW)
+    top = FL.view_worst_sessions(kept_sessions(spark, data_dir, fleet), WORST_N_VIEW)
     return top.select("view_id", F.col("worst_rank").cast("int").alias("worst_rank"), *VIEW_WORST_COLUMNS)
 
 
@@ -251,7 +252,7 @@ def fleet_dashboard(spark: SparkSession, data_dir: str, out_dir: str | None = No
     """
     from sortie.plans import drilldown as drill  # the drill-down plans import this module
 
-    fleet = reliable_checkpoint(scoring.scored_fleet(spark, data_dir))
+    fleet = scoring.scored_fleet(spark, data_dir)
     views = tables.fleet_views(spark, data_dir)
     kept = reliable_checkpoint(FL.apply_views(fleet, views))
     worst = FL.view_worst_sessions(kept, WORST_N_VIEW).select(

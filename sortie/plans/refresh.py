@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from sortie.config import RISK_CLASSES, TELEMETRY_COLUMNS
 from sortie.operators import ordering, sessions
 from sortie.plans import loading, scoring
-from sortie.runtime import output_dir
+from sortie.runtime import output_dir, reliable_checkpoint
 from sortie.sources import tables, versioned
 
 
@@ -27,7 +27,7 @@ def refresh_fleet(spark: SparkSession, telemetry: DataFrame, fleet: DataFrame, u
     replaced = fresh.select("session_id")
     versioned.add_table(spark, version, "telemetry", telemetry.join(replaced, "session_id", "left_anti").unionByName(uploaded))
     metrics = fleet.select(*fresh.columns).join(replaced, "session_id", "left_anti").unionByName(fresh)
-    classed = ordering.risk_classes(metrics).table.select(*scoring.SCORED_FLEET_COLUMNS)
+    classed = ordering.class_sessions(reliable_checkpoint(metrics)).table.select(*scoring.SCORED_FLEET_COLUMNS)
     stored = versioned.add_table(spark, version, "scored_fleet", classed)
     versioned.add_table(spark, version, "sessions", stored.select(*sessions.SESSIONS_COLUMNS))
     scoring.write_reports(stored, version)

@@ -8,7 +8,7 @@ suite compares the two.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sortie.config import (
@@ -24,7 +24,7 @@ from sortie.config import (
 )
 from sortie.functions import columns as C
 from sortie.operators import fleet as FL
-from sortie.operators import episodes, ordering, scoring, sessions, weight_fit
+from sortie.operators import episodes, ordering, scoring, selection, sessions, weight_fit
 from sortie.operators.ordering import RiskCalibration
 from sortie.runtime import output_dir, reliable_checkpoint
 from sortie.sources import manifests, tables
@@ -78,17 +78,22 @@ def calibrate(
     weights: Weights = DEFAULT_WEIGHTS,
     fractions: RiskFractions = DEFAULT_FRACTIONS,
 ) -> RiskCalibration:
-    """Score every session and assign risk classes over the whole fleet."""
+    """Score every session and assign ranks and risk classes over the whole fleet."""
     return ordering.risk_classes(scored_metrics(telemetry, stamps, thresholds, weights), fractions)
 
 
+def classed_fleet(telemetry: DataFrame, stamps: DataFrame | None = None) -> RiskCalibration:
+    """Score every session, store the fleet, and class it by its two boundary sessions; nobody gets a rank."""
+    return ordering.class_sessions(reliable_checkpoint(scored_metrics(telemetry, stamps)))
+
+
 def scored_fleet(spark: SparkSession, data_dir: str, with_stamps: bool = True) -> DataFrame:
-    """The scored fleet (sixteen columns), classed over the whole fleet first.
+    """The scored fleet (sixteen columns), stored and classed over the whole fleet first.
 
-    Every fleet report filters this table and never re-ranks it.
+    Every fleet report filters this table and never classes it again.
     """
     stamps = manifests.session_stamps(tables.flight_manifests(spark, data_dir)) if with_stamps else None
-    cal = calibrate(tables.telemetry_samples(spark, data_dir), stamps)
+    cal = classed_fleet(tables.telemetry_samples(spark, data_dir), stamps)
     return cal.table.select(*SCORED_FLEET_COLUMNS)
 
 
@@ -166,7 +171,7 @@ def risk_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def risk_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The class sizes and the scores at the last HIGH and last MEDIUM ranks."""
-    cal = calibrate(tables.telemetry_samples(spark, data_dir))
+    cal = classed_fleet(tables.telemetry_samples(spark, data_dir))
     rows = [] if cal.n_sessions == 0 else [
         (cal.n_sessions, cal.n_high, cal.n_medium, cal.threshold_high, cal.threshold_medium)
     ]
@@ -178,8 +183,9 @@ def risk_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def worst_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten least reliable sessions and why they failed."""
-    cal = calibrate(tables.telemetry_samples(spark, data_dir))
-    return worst_first_rows(cal.table, WORST_N_SUMMARY)
+    worst = selection.worst_rows(scored_fleet(spark, data_dir, with_stamps=False), WORST_N_SUMMARY)
+    place = F.row_number().over(Window.orderBy(*C.worst_first()))  # over these few rows only
+    return worst.select(place.cast("int").alias("worst_rank"), *WORST_COLUMNS)
 
 
 def session_scoring_run(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -236,7 +242,7 @@ def read_fleet_csv(spark: SparkSession, path: str) -> DataFrame:
 def metrics_csv_roundtrip(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Export the scored fleet to CSV and read it back as the dashboard does."""
     out = out_dir or output_dir(spark, "metrics_csv")
-    fleet = reliable_checkpoint(scored_fleet(spark, data_dir))
+    fleet = scored_fleet(spark, data_dir)
     write_fleet_csv(fleet, f"{out}/scored_fleet_csv")
     return read_fleet_csv(spark, f"{out}/scored_fleet_csv")
 
