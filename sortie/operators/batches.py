@@ -23,6 +23,11 @@ STORED_TELEMETRY_DDL = (
     "link_q DOUBLE, event STRING, fail_reason STRING, batch_id BIGINT"
 )
 
+STORED_SESSIONS_DDL = (
+    "session_id STRING, duration_s BIGINT, had_fail INT, fail_reason STRING, first_fail_t_s BIGINT, "
+    "generated_at STRING, batch_id BIGINT"
+)
+
 
 def batch_status(files: DataFrame, lines: DataFrame) -> DataFrame:
     """One row per batch: status, data lines and sessions (0 unless loaded), manifest stamp.

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from sortie.config import CSV_WRITE_OPTIONS, TELEMETRY_COLUMNS
 from sortie.operators import batches, sessions
 from sortie.runtime import broadcast_if_small, output_dir, reliable_checkpoint
-from sortie.sources import raw_logs, tables, versioned
+from sortie.sources import keyed, raw_logs, tables, versioned
 
 
 class NoSessionFiles(FileNotFoundError):
@@ -132,30 +132,40 @@ def telemetry_session_upsert(spark: SparkSession, data_dir: str, out_dir: str |
     return merge_batches(spark, out_dir or output_dir(spark, "telemetry_store"), classified_files(spark, data_dir))
 
 
-def merge_batches(spark: SparkSession, store: str, files: DataFrame) -> DataFrame:
-    """Merge newly uploaded batches into the stored tables under ``store``.
+def stored_telemetry(spark: SparkSession, store: str) -> keyed.KeyedTable:
+    """Merged samples: for each session those of the latest batch that holds it, with its ``batch_id``."""
+    return keyed.KeyedTable(spark, f"{store}/telemetry", batches.STORED_TELEMETRY_DDL)
 
-    Loads the batches (see :func:`load_batches`) into ``<store>/batches``;
-    the merged telemetry is then the rows of each session's latest loaded
-    batch, and the sessions table the matching per-batch session rows.
-    Returns the merged telemetry.
-    """
-    load_batches(files, f"{store}/batches")
-    return merged_telemetry(spark, store)
 
+def stored_sessions(spark: SparkSession, store: str) -> keyed.KeyedTable:
+    """One row per session of :func:`stored_telemetry`."""
+    return keyed.KeyedTable(spark, f"{store}/sessions", batches.STORED_SESSIONS_DDL)
 
-def merged_telemetry(spark: SparkSession, store: str) -> DataFrame:
-    status = spark.read.schema("telemetry_rows BIGINT, batch_id BIGINT").parquet(f"{store}/batches/status")
-    rows = spark.read.schema(batches.STORED_TELEMETRY_DDL).parquet(f"{store}/batches/telemetry")
-    current = rows.join(status.where(F.col("telemetry_rows") > 0), "batch_id", "left_semi")
-    return batches.latest_per_session(current).select(*TELEMETRY_COLUMNS, "batch_id")
 
+def merge_batches(spark: SparkSession, store: str, files: DataFrame) -> DataFrame:
+    """Merge uploaded batches into the telemetry and sessions tables under ``store``.
 
-def merged_stamps(spark: SparkSession, store: str) -> DataFrame:
-    """``session_id, generated_at`` of each session's latest loaded batch."""
-    status = spark.read.schema("generated_at STRING, batch_id BIGINT").parquet(f"{store}/batches/status")
-    latest = merged_telemetry(spark, store).select("session_id", "batch_id").distinct()
-    return latest.join(status, "batch_id").select("session_id", "generated_at")
+    A session in a cleanly loaded batch replaces its earlier rows, unless the
+    store has it from a later batch. A batch that is loaded again without some
+    session withdraws it. Only buckets with a change are written, and merging
+    the same batches again writes nothing. Telemetry comes first and the
+    sessions tell what is stored, so a broken run is made good by the next.
+    Returns the merged telemetry.
+    """
+    telemetry, sessions_now = stored_telemetry(spark, store), stored_sessions(spark, store)
+    lines = session_lines(files)
+    status = statuses(files, lines)
+    small = broadcast_if_small(status)
+    known = sessions_now.read().select("session_id", F.col("batch_id").alias("known"))
+    latest = batches.latest_per_session(batches.loaded_telemetry(lines, small))
+    newer = latest.join(known, "session_id", "left").where("known is null or known <= batch_id").drop("known")
+    uploaded = reliable_checkpoint(newer)
+    summary = reliable_checkpoint(batches.batch_sessions(uploaded, small))
+    reloaded = known.join(status.where("status = 'loaded'"), F.col("known") == F.col("batch_id"), "left_semi")
+    gone = reliable_checkpoint(reloaded.join(summary, "session_id", "left_anti").select("session_id"))
+    telemetry.replace(uploaded, gone)
+    sessions_now.replace(summary, gone)
+    return telemetry.read().select(*TELEMETRY_COLUMNS, "batch_id")
 
 
 # Session ids made only of these characters name their log folder as written. Any other id

@@ -1,38 +1,50 @@
-"""Bring newly uploaded sessions into the scored fleet."""
+"""Keep a stored, scored fleet current as sessions are uploaded."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sortie.config import RISK_CLASSES, TELEMETRY_COLUMNS
-from sortie.operators import ordering, sessions
+from sortie.config import RISK_CLASSES
+from sortie.operators import ordering
 from sortie.plans import loading, scoring
-from sortie.runtime import output_dir, reliable_checkpoint
-from sortie.sources import tables, versioned
+from sortie.runtime import output_dir
+from sortie.sources import keyed, manifests, tables, versioned
 
+TELEMETRY_DDL = (
+    "session_id STRING, t_s BIGINT, voltage_v DOUBLE, current_a DOUBLE, temp_c DOUBLE, "
+    "cpu_load_pct DOUBLE, link_q DOUBLE, event STRING, fail_reason STRING"
+)
+# Sessions with their features and score, but without a class: that depends on the whole fleet.
+SESSIONS_DDL = (
+    "session_id STRING, duration_s BIGINT, had_fail INT, fail_reason STRING, first_fail_t_s BIGINT, "
+    "generated_at STRING, rows_total BIGINT, warning_density DOUBLE, battery_sag_pct DOUBLE, "
+    "link_drop_pct DOUBLE, overheat_pct DOUBLE, time_to_first_fail_s BIGINT, reliability_score DOUBLE"
+)
 
-def refresh_fleet(spark: SparkSession, telemetry: DataFrame, fleet: DataFrame, uploaded: DataFrame, stamps: DataFrame, out: str) -> DataFrame:
-    """Replace or add the uploaded sessions, class the whole fleet anew and tell what changed.
 
-    ``telemetry`` and ``fleet`` are the stored samples and scored fleet,
-    ``uploaded`` the samples of the uploaded sessions and ``stamps`` their
-    ``generated_at``. Only uploaded sessions are scored; the others keep their
-    features and score, though their class can change. New ``telemetry``,
-    ``sessions`` and ``scored_fleet`` tables are published together under
-    ``out``, with reports on the new fleet beside them.
+def merge_sessions(spark: SparkSession, store: str, telemetry: DataFrame, stamps: DataFrame | None = None) -> DataFrame:
+    """Merge sessions into the fleet stored under ``store`` and class the whole fleet anew.
+
+    ``telemetry`` has all samples of each session in it; they replace earlier
+    ones. Only these sessions are scored, and only their buckets of the
+    ``telemetry`` and ``sessions`` tables are written. The classed fleet and
+    its reports are published together in ``fleet``. Returns the fleet.
     """
-    version = versioned.new_version(out)
-    fresh = versioned.add_table(spark, version, "uploaded_metrics", scoring.scored_metrics(uploaded, stamps))
-    replaced = fresh.select("session_id")
-    versioned.add_table(spark, version, "telemetry", telemetry.join(replaced, "session_id", "left_anti").unionByName(uploaded))
-    metrics = fleet.select(*fresh.columns).join(replaced, "session_id", "left_anti").unionByName(fresh)
-    classed = ordering.class_sessions(reliable_checkpoint(metrics)).table.select(*scoring.SCORED_FLEET_COLUMNS)
+    keyed.KeyedTable(spark, f"{store}/telemetry", TELEMETRY_DDL).replace(telemetry)
+    sessions = keyed.KeyedTable(spark, f"{store}/sessions", SESSIONS_DDL)
+    sessions.replace(scoring.scored_metrics(telemetry, stamps))
+    version = versioned.new_version(f"{store}/fleet")
+    classed = ordering.class_sessions(sessions.read()).table.select(*scoring.SCORED_FLEET_COLUMNS)
     stored = versioned.add_table(spark, version, "scored_fleet", classed)
-    versioned.add_table(spark, version, "sessions", stored.select(*sessions.SESSIONS_COLUMNS))
     scoring.write_reports(stored, version)
     versioned.make_current(spark, version)
-    before = fleet.select("session_id", F.col("risk_class").alias("previous_class"), F.col("reliability_score").alias("previous_score"))
+    return stored
+
+
+def class_changes(before: DataFrame, now: DataFrame) -> DataFrame:
+    """Every session of the fleet ``now`` with its class and score in both fleets and what became of it."""
+    before = before.select("session_id", F.col("risk_class").alias("previous_class"), F.col("reliability_score").alias("previous_score"))
     place = lambda c: F.array_position(F.array(*map(F.lit, RISK_CLASSES)), F.col(c))
     change = (
         F.when(F.col("previous_class").isNull(), "new")
@@ -40,15 +52,16 @@ def refresh_fleet(spark: SparkSession, telemetry: DataFrame, fleet: DataFrame, u
         .when(place("risk_class") > place("previous_class"), "better")
         .otherwise("same")
     )
-    return stored.join(before, "session_id", "left").select(
+    return now.join(before, "session_id", "left").select(
         "session_id", "previous_class", "risk_class", "previous_score", "reliability_score", change.alias("change")
     )
 
 
 def fleet_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Merge the uploads into the stored tables, class the fleet anew and show whose class changed."""
+    """Store the fleet, merge the uploads into it and show whose class changed."""
     out = out_dir or output_dir(spark, "fleet_refresh")
-    fleet = scoring.session_scoring_run(spark, data_dir, f"{out}/before")
-    merged = loading.telemetry_session_upsert(spark, data_dir, f"{out}/uploads")
-    stamps = loading.merged_stamps(spark, f"{out}/uploads")
-    return refresh_fleet(spark, tables.telemetry_samples(spark, data_dir), fleet, merged.select(*TELEMETRY_COLUMNS), stamps, f"{out}/fleet")
+    stamps = manifests.session_stamps(tables.flight_manifests(spark, data_dir))
+    before = merge_sessions(spark, f"{out}/fleet", tables.telemetry_samples(spark, data_dir), stamps)
+    uploaded = loading.telemetry_session_upsert(spark, data_dir, f"{out}/uploads")
+    stamps = loading.stored_sessions(spark, f"{out}/uploads").read().select("session_id", "generated_at")
+    return class_changes(before, merge_sessions(spark, f"{out}/fleet", uploaded, stamps))

@@ -3,12 +3,10 @@
 The per-session facts (last second, first failure and its reason) are
 maxima and minima, so they are kept by Structured Streaming's stateful
 aggregation, which survives restarts through its checkpoint. Each
-micro-batch emits the sessions it changed (update mode); they are written
-as one ``epoch=<n>`` slice of a change table, overwritten whole if the
-micro-batch is replayed. Every few micro-batches the changes since the last
-time are merged into the stored table, one row per session, so readers only
-add the few slices that are newer. Repeated or late rows never change a
-maximum or minimum wrongly.
+micro-batch emits the sessions it changed (update mode), and they replace
+their rows in a stored table that has one row per session. A replayed
+micro-batch brings the same rows and so changes nothing, and repeated or late
+samples never change a maximum or minimum wrongly.
 """
 
 from __future__ import annotations
@@ -18,28 +16,24 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from sortie.functions import columns as C
-from sortie.sources import versioned
+from sortie.sources.keyed import KeyedTable
 
 TELEMETRY_DDL = (
     "session_id STRING, t_s BIGINT, voltage_v DOUBLE, current_a DOUBLE, temp_c DOUBLE, "
     "cpu_load_pct DOUBLE, link_q DOUBLE, event STRING, fail_reason STRING"
 )
-CHANGES_DDL = "session_id STRING, t_max BIGINT, first_fail_t_s BIGINT, first_fail STRUCT<t_s: BIGINT, r: STRING>, epoch BIGINT"
-
-# Micro-batches after which changes are merged into the stored table.
-MERGE_EVERY = 20
+SESSIONS_DDL = "session_id STRING, duration_s BIGINT, had_fail INT, fail_reason STRING, first_fail_t_s BIGINT"
 
 
 def session_state(samples: DataFrame) -> DataFrame:
     """Per-session aggregate kept in the streaming state."""
     fail = C.is_fail()
-    return samples.groupBy("session_id").agg(
-        F.max("t_s").alias("t_max"),
-        F.min(F.when(fail, F.col("t_s"))).alias("first_fail_t_s"),
-        F.min(F.when(fail, F.struct(F.col("t_s"), F.coalesce(F.col("fail_reason"), F.lit("")).alias("r")))).alias(
-            "first_fail"
-        ),
-    )
+    first = F.min(F.when(fail, F.struct(F.col("t_s"), F.coalesce(F.col("fail_reason"), F.lit("")).alias("r"))))
+    return samples.groupBy("session_id").agg(F.max("t_s").alias("t_max"), first.alias("first_fail"))
+
+
+def sessions_store(spark: SparkSession, store: str) -> KeyedTable:
+    return KeyedTable(spark, f"{store}/sessions", SESSIONS_DDL)
 
 
 def start_session_stream(
@@ -48,16 +42,19 @@ def start_session_stream(
     store: str,
     checkpoint: str,
     available_now: bool = True,
-    merge_every: int = MERGE_EVERY,
 ) -> StreamingQuery:
     """Start upserting session summaries from the sample files arriving in ``source``."""
     samples = spark.readStream.schema(TELEMETRY_DDL).parquet(source)
 
     def apply(changed: DataFrame, epoch_id: int) -> None:
-        changed.write.mode("overwrite").parquet(f"{store}/changes/epoch={epoch_id}")
-        if (epoch_id + 1) % merge_every == 0:
-            merged = latest_changes(changed.sparkSession, store)
-            versioned.publish(changed.sparkSession, f"{store}/table", {"sessions": merged.withColumn("merged_until", F.lit(epoch_id))})
+        rows = changed.select(
+            "session_id",
+            (F.col("t_max") + 1).alias("duration_s"),
+            F.col("first_fail").isNotNull().cast("int").alias("had_fail"),
+            F.coalesce(F.col("first_fail.r"), F.lit("")).alias("fail_reason"),
+            F.col("first_fail.t_s").alias("first_fail_t_s"),
+        )
+        sessions_store(changed.sparkSession, store).replace(rows)
 
     writer = (
         session_state(samples)
@@ -69,26 +66,9 @@ def start_session_stream(
     return writer.start()
 
 
-def latest_changes(spark: SparkSession, store: str) -> DataFrame:
-    """Each session's latest state: the stored table and the changes since it was merged."""
-    changes = spark.read.schema(CHANGES_DDL).parquet(f"{store}/changes")
-    table = versioned.read_current(spark, f"{store}/table", "sessions")
-    if table is not None:
-        until = table.agg(F.max("merged_until")).first()[0]
-        changes = changes.where(F.col("epoch") > F.lit(-1 if until is None else until)).unionByName(table.drop("merged_until"))
-    latest = changes.groupBy("session_id").agg(F.max(F.struct("epoch", "t_max", "first_fail_t_s", "first_fail")).alias("_l"))
-    return latest.select("session_id", "_l.t_max", "_l.first_fail_t_s", "_l.first_fail", "_l.epoch")
-
-
 def current_sessions(spark: SparkSession, store: str, stamps: DataFrame | None = None) -> DataFrame:
-    """The sessions table: each session's latest state, in the sessions-table layout."""
-    table = latest_changes(spark, store).select(
-        "session_id",
-        (F.col("t_max") + 1).alias("duration_s"),
-        F.col("first_fail_t_s").isNotNull().cast("int").alias("had_fail"),
-        F.coalesce(F.col("first_fail.r"), F.lit("")).alias("fail_reason"),
-        "first_fail_t_s",
-    )
+    """The stored sessions with their ``generated_at``, in the sessions-table layout."""
+    table = sessions_store(spark, store).read()
     if stamps is None:
         return table.withColumn("generated_at", F.lit(""))
     joined = table.join(stamps.withColumnRenamed("generated_at", "_gen"), "session_id", "left")

@@ -9,7 +9,7 @@ import pytest
 
 from sortie.operators import episodes, weight_fit
 from sortie.plans import feed, loading, refresh, scoring
-from sortie.sources import tables, versioned
+from sortie.sources import keyed, tables, versioned
 
 SAMPLE = "session_id STRING, t_s BIGINT, voltage_v DOUBLE, current_a DOUBLE, temp_c DOUBLE, cpu_load_pct DOUBLE, link_q DOUBLE, event STRING, fail_reason STRING"
 HEADER = "session_id,t_s,voltage_v,current_a,temp_c,cpu_load_pct,link_q,event,fail_reason\n"
@@ -62,14 +62,17 @@ def test_episodes_do_not_depend_on_block_size(spark):
 
 def test_refresh_reclasses_the_whole_fleet(spark, workdir):
     old = spark.createDataFrame([sample(f"s{i}", 0, event="WARN" if i < 2 else "OK") for i in range(5)], SAMPLE)
-    scored = scoring.calibrate(old).table.select(*scoring.SCORED_FLEET_COLUMNS)
+    before = refresh.merge_sessions(spark, workdir, old)
     new = spark.createDataFrame([sample("s4", 0, event="FAIL", reason="overheat"), sample("n", 0)], SAMPLE)
     stamps = spark.createDataFrame([("s4", "later")], "session_id STRING, generated_at STRING")
-    got = {r["session_id"]: r for r in refresh.refresh_fleet(spark, old, scored, new, stamps, workdir).collect()}
+    now = refresh.merge_sessions(spark, workdir, new, stamps)
+    got = {r["session_id"]: r for r in refresh.class_changes(before, now).collect()}
     assert {k: r["change"] for k, r in got.items()} == {"s0": "better", "s1": "same", "s2": "better", "s3": "same", "s4": "worse", "n": "new"}
     assert (got["s4"]["risk_class"], got["s4"]["reliability_score"], got["n"]["previous_score"]) == ("HIGH", 40.0, None)
-    assert versioned.read_current(spark, workdir, "telemetry").count() == 6
-    assert versioned.read_current(spark, workdir, "sessions").count() == 6
+    assert keyed.KeyedTable(spark, f"{workdir}/telemetry", refresh.TELEMETRY_DDL).read().count() == 6
+    assert keyed.KeyedTable(spark, f"{workdir}/sessions", refresh.SESSIONS_DDL).read().count() == 6
+    again = refresh.merge_sessions(spark, workdir, new, stamps)
+    assert {r["change"] for r in refresh.class_changes(now, again).collect()} == {"same"}
 
 
 def test_fitted_weights_have_the_least_loss(spark, data_root):
