@@ -57,6 +57,22 @@ def positions(
     return joined.select(*df.columns, pos.alias(name))
 
 
+def running_sums(df: DataFrame, order: list[Column], sums: dict[str, Column]) -> DataFrame:
+    """Add, for every name in ``sums``, the sum of its column over all rows up to and including this one.
+
+    Rows are summed per sorted partition, and each partition starts from the
+    total of those before it; only these totals meet in one task. Ties in
+    ``order`` are not allowed. The result is backed by a checkpoint.
+    """
+    staged = reliable_checkpoint(df.withColumns({f"_v_{n}": c for n, c in sums.items()}).orderBy(*order).withColumn("_pid", F.spark_partition_id()))
+    before = Window.orderBy("_tpid").rowsBetween(Window.unboundedPreceding, -1)
+    totals = staged.groupBy(F.col("_pid").alias("_tpid")).agg(*[F.sum(f"_v_{n}").alias(f"_t_{n}") for n in sums])
+    totals = broadcast_if_small(totals.select("_tpid", *[F.coalesce(F.sum(f"_t_{n}").over(before), F.lit(0)).alias(f"_b_{n}") for n in sums]))
+    inside = Window.partitionBy("_pid").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    joined = staged.join(totals, staged["_pid"] == totals["_tpid"])
+    return joined.select(*df.columns, *[(F.col(f"_b_{n}") + F.sum(f"_v_{n}").over(inside)).alias(n) for n in sums])
+
+
 @dataclass(frozen=True)
 class RiskCalibration:
     """Risk classes of a fleet with the sizes and boundary scores behind them."""

@@ -4,8 +4,12 @@ from __future__ import annotations
 
 import os
 
+from pyspark.sql import functions as F
+
+from sortie.operators import session_facts, sessions
 from sortie.plans import loading
-from sortie.sources import keyed
+from sortie.sources import keyed, tables
+from tests.conftest import rows_of
 
 DDL = "session_id STRING, t_s BIGINT, v DOUBLE"
 
@@ -55,3 +59,13 @@ def test_an_older_batch_does_not_replace_a_newer_one(spark, workdir):
         spark.createDataFrame([(batch, f"up/b{batch}/S1.csv", line.format(t))], "batch_id BIGINT, path STRING, content STRING"))
     for batch, t, stored in ((5, 50, 50), (3, 30, 50), (6, 60, 60), (6, 61, 61)):
         assert [r["t_s"] for r in loading.merge_batches(spark, workdir, upload(batch, t)).collect()] == [stored]
+
+
+def test_added_samples_give_the_metrics_of_a_full_scan(spark, data_root, workdir):
+    telemetry = tables.telemetry_samples(spark, f"{data_root}/odd")
+    part = F.pmod(F.xxhash64("session_id", "t_s", "temp_c"), F.lit(3))
+    store = session_facts.FactsStore(spark, workdir)
+    for batch in (0, 1, 1, 2):  # the second batch comes twice
+        store.add(telemetry.where(part == batch), batch)
+    full = sessions.session_metrics(telemetry)
+    assert rows_of(store.metrics().collect()) == rows_of(full.collect())

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from sortie.plans import drilldown, feed, fleet, loading, scoring
+from sortie.plans import drilldown, feed, fleet, loading, scoring, trends
 from tests.conftest import duckdb_rows, rows_of
 
 JOBS = [
@@ -75,6 +75,8 @@ JOBS = [
         "degradation_episodes",
         "feed_repair_load",
     )
+] + [
+    (trends, name) for name in ("failure_survival", "failure_rate_by_level", "batch_reliability")
 ] + [(loading, "manifest_scan")]
 
 

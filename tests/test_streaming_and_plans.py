@@ -24,18 +24,21 @@ def _split(df, key: str, parts: int, folder: str) -> list[str]:
     return out
 
 
-@pytest.mark.parametrize("merge_every", [2, 100])
-def test_session_stream_restarts_and_matches_batch(spark, data_root, workdir, merge_every):
+def test_session_stream_restarts_and_matches_batch(spark, data_root, workdir):
     data_dir = f"{data_root}/sf0.001"
     telemetry = tables.telemetry_samples(spark, data_dir)
     staged = _split(telemetry.withColumn("_o", F.rand(5)), "_o", 3, f"{workdir}/staged")
     source = f"{workdir}/source"
     for i, part in enumerate(staged):
         spark.read.parquet(part).drop("_o").write.mode("append").parquet(source)
-        query = session_stream.start_session_stream(spark, source, f"{workdir}/store", f"{workdir}/ck", merge_every=merge_every)
+        query = session_stream.start_session_stream(spark, source, f"{workdir}/store", f"{workdir}/ck")
         query.awaitTermination()
     # a rerun with nothing new changes nothing
+    stored = session_stream.sessions_store(spark, f"{workdir}/store")
+    before = stored.folders()
     session_stream.start_session_stream(spark, source, f"{workdir}/store", f"{workdir}/ck").awaitTermination()
+    assert stored.folders() == before
+    assert stored.read().count() == stored.read().select("session_id").distinct().count()
     stamps = manifests.session_stamps(tables.flight_manifests(spark, data_dir))
     got = session_stream.current_sessions(spark, f"{workdir}/store", stamps)
     expected = scoring.sessions_table(spark, data_dir)
