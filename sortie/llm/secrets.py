@@ -8,8 +8,8 @@ owners carry is a copied example; one that few owners carry looks live. Opaque s
 reported only where their value looks live.
 
 Positions are code points, ends exclusive. Defined results for odd input: a null or empty text
-has no spans; a null repository or owner counts as one more unnamed one; repeated rows each get
-their own row with the same spans. Other columns of the input are not carried.
+has no spans; a row without an owner counts by its repository, and one without either as one more
+unnamed owner; repeated rows, and rows without an id, each get their own row with their spans. Other columns of the input are not carried.
 
 Everything is a built-in Spark function. Candidates are grouped before they are shuffled, so a
 value copied into a third of all documents costs one row per repository, owner and task.
@@ -73,7 +73,7 @@ def find_candidates(docs: DataFrame, id_col: str, text_col: str, repo_col: str,
     """One row per candidate span: id, a hash of its text, repository, owner and the span ``x``."""
     found = docs.select(
         F.col(id_col).alias("id"), F.coalesce(F.col(repo_col).cast("string"), F.lit("")).alias("repo"),
-        F.coalesce(F.col(owner_col).cast("string"), F.lit("")).alias("owner"), F.coalesce(text_col, F.lit("")).alias("text"),
+        F.coalesce(F.col(owner_col).cast("string"), F.concat(F.lit("\0"), F.col(repo_col).cast("string")), F.lit("")).alias("owner"), F.coalesce(text_col, F.lit("")).alias("text"),
     ).select("id", "repo", "owner", F.xxhash64("text").alias("text_hash"), *[_found(k).alias(k) for k in KINDS])
     valued = F.filter("assign", lambda x: F.length(F.regexp_replace(x["value"], ASSIGNED, "")) >= LEAST_VALUE)
     apart = F.expr("filter(opaque, x -> not exists(base, b -> b.start < x.end and x.start < b.end))")
@@ -99,36 +99,38 @@ def secret_spans(docs: DataFrame, id_col: str, text_col: str, repo_col: str, own
         F.count_if(live).alias("n_live"))
 
 
-def _keyed(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    return docs.withColumns({"_id": F.col(id_col), "_text_hash": F.xxhash64(F.coalesce(text_col, F.lit("")))})
+def _judged_rows(docs: DataFrame, id_col: str, text_col: str, repo_col: str, owner_col: str, max_owners: int, carried: list[str]) -> DataFrame:
+    """The ``carried`` columns as ``row``, the ``text``, and what :func:`secret_spans` finds in it."""
+    judged = secret_spans(docs, id_col, text_col, repo_col, owner_col, max_owners).withColumnsRenamed({"id": "found_id", "text_hash": "found_hash"})
+    rows = docs.select(F.struct(*carried).alias("row"), F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.xxhash64(F.coalesce(text_col, F.lit(""))).alias("text_hash"))
+    return rows.join(judged, F.col("id").eqNullSafe(F.col("found_id")) & (F.col("text_hash") == F.col("found_hash")), "left")
 
 
 def scan_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", repo_col: str = "source", owner_col: str = "source",
                  max_owners: int = MAX_OWNERS) -> DataFrame:
     """One row per document: counts of the base spans, all spans, and how many values look live."""
-    judged = secret_spans(docs, id_col, text_col, repo_col, owner_col, max_owners).withColumnsRenamed({"id": "_id", "text_hash": "_text_hash"})
     count = lambda kind: F.coalesce(F.size(F.filter("base", lambda x: x["kind"] == KINDS.index(kind))), F.lit(0)).cast("long").alias(f"n_{kind}")
-    return _keyed(docs.select(id_col, text_col), id_col, text_col).select(id_col, "_id", "_text_hash").join(judged, ["_id", "_text_hash"], "left").select(
-        id_col, *[count(k) for k in KINDS[:BASE_KINDS]], F.sha2(F.coalesce(_joined("base"), F.lit("")), 256).alias("base_sha256"),
+    return _judged_rows(docs, id_col, text_col, repo_col, owner_col, max_owners, [id_col]).select(
+        F.col("id").alias(id_col), *[count(k) for k in KINDS[:BASE_KINDS]], F.sha2(F.coalesce(_joined("base"), F.lit("")), 256).alias("base_sha256"),
         F.coalesce(_joined("spans"), F.lit("")).alias("spans"), F.coalesce("n_live", F.lit(0)).cast("long").alias("n_live"))
 
 
 def redact_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", repo_col: str = "source", owner_col: str = "source",
                    max_owners: int = MAX_OWNERS) -> DataFrame:
     """The same rows and columns, with every span replaced by its kind in square brackets."""
-    judged = secret_spans(docs, id_col, text_col, repo_col, owner_col, max_owners).select(
-        F.col("id").alias("_id"), F.col("text_hash").alias("_text_hash"), F.transform("spans", lambda x: x.dropFields("value")).alias("_spans"))
+    text = F.col("text")
 
     def step(s: Column, x: Column) -> Column:
-        gap = F.col(text_col).substr(s["at"] + 1, F.greatest(x["start"] - s["at"], F.lit(0)))
+        gap = text.substr(s["at"] + 1, F.greatest(x["start"] - s["at"], F.lit(0)))
         name = F.element_at(F.array(*[F.lit(f"[{k}]") for k in KINDS]), x["kind"] + 1)
         hidden = F.when(x["start"] >= s["at"], F.concat(s["out"], gap, name)).otherwise(s["out"])
         return F.struct(F.greatest(s["at"], x["end"]).alias("at"), hidden.alias("out"))
 
-    rest = lambda s: F.concat(s["out"], F.col(text_col).substr(s["at"] + 1, F.length(text_col)))
-    clean = F.aggregate("_spans", F.struct(F.lit(0).alias("at"), F.lit("").alias("out")), step, rest)
-    return _keyed(docs, id_col, text_col).join(judged, ["_id", "_text_hash"], "left").withColumn(
-        text_col, F.when(F.col("_spans").isNull(), F.col(text_col)).otherwise(clean)).select(*docs.columns)
+    rest = lambda s: F.concat(s["out"], text.substr(s["at"] + 1, F.length(text)))
+    clean = F.when(F.col("spans").isNull(), text).otherwise(F.aggregate("spans", F.struct(F.lit(0).alias("at"), F.lit("").alias("out")), step, rest))
+    others = [c for c in docs.columns if c != text_col]
+    return _judged_rows(docs, id_col, text_col, repo_col, owner_col, max_owners, others).select(
+        *[clean.alias(c) if c == text_col else F.col("row")[c].alias(c) for c in docs.columns])
 
 
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,8 @@ Links are reduced to stars in each task before Spark joins them into components.
 
 Defined results for odd input: a null or empty text has fingerprint zero, linked like any other;
 a text shorter than a shingle is one shingle; repeated rows fall into one group; extra columns are
-ignored by ``near_duplicates`` and kept by ``drop_near_duplicates``.
+ignored by ``near_duplicates`` and kept by ``drop_near_duplicates``; texts that share an id, or have
+none, stay apart unless they are near duplicates.
 """
 
 from __future__ import annotations
@@ -199,9 +200,11 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The document with the smallest id of every group, with all its columns, once."""
-    stay = near_duplicates(docs, id_col, text_col).where(F.col(id_col).eqNullSafe(F.col("component_id"))).select(F.col(id_col).alias("_stay")).distinct()
-    return docs.join(stay, F.col(id_col).eqNullSafe(F.col("_stay")), "left_semi").dropDuplicates([id_col])
+    """One document of every group, with all its columns: the one with the smallest id, and text hash where ids repeat."""
+    key = F.struct(F.col(id_col).alias("id"), F.md5(F.coalesce(F.col(text_col), F.lit("")).cast("binary")).alias("text"))
+    rows = docs.select(F.struct(*docs.columns).alias("row"), key.alias("key"), F.col(text_col).alias("text"))
+    stay = near_duplicates(rows, "key", "text").select(F.col("component_id").alias("stay")).distinct()
+    return rows.drop("text").join(stay, F.col("key").eqNullSafe(F.col("stay")), "left_semi").dropDuplicates(["key"]).select("row.*")
 
 
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -33,7 +33,7 @@ class WordEncoder:
 
     Both tokenizers end a token at a blank between two other characters, so the ids of the
     pieces, each with its leading blank, are the ids of the text. A text with white space next
-    to a blank goes through the tokenizer whole. Ids come as little-endian 32-bit bytes.
+    to a blank, or with a special token in it, goes through the tokenizer whole. Ids come as little-endian 32-bit bytes.
     """
 
     #: Pieces kept per worker; the memory is emptied when it is full, which costs time only.
@@ -44,7 +44,8 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        special = [re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.special = re.compile("|".join(special) or r"(?!)", re.IGNORECASE).search
         self.known: dict[str, bytes] = {}
 
     def _ids(self, texts: list[str]) -> list[bytes]:
@@ -70,7 +71,7 @@ class WordEncoder:
         cut: list[list[str] | None] = []
         for text in texts:
             text = text or ""
-            plain = not ("  " in text or " \n" in text or "\n " in text or text[:1].isspace() or text[-1:].isspace() or ODD_SPACE(text))
+            plain = not ("  " in text or " \n" in text or "\n " in text or text[:1].isspace() or text[-1:].isspace() or ODD_SPACE(text) or self.special(text))
             cut.append(text.replace(" ", "\0 ").split("\0") if plain else None)
         missing = {x for pieces in cut if pieces for x in pieces if x not in self.known}
         if missing:
