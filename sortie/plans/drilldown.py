@@ -72,7 +72,7 @@ def threshold_overlay(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def window_event_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Samples per raw label in each request's window, before hiding OK rows."""
-    return DD.window_event_counts(request_slices(spark, data_dir))
+    return DD.window_event_counts(*served_requests(spark, data_dir))
 
 
 def important_rows(spark: SparkSession, data_dir: str) -> DataFrame:

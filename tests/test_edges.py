@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from sortie.config import RiskFractions
 from sortie.functions import columns as C
-from sortie.operators import fleet, ordering, quality, scoring
+from sortie.operators import drilldown, fleet, ordering, quality, scoring
 
 
 def _scored(spark, scores):
@@ -219,3 +219,20 @@ def test_correlation_of_constants_is_null(spark):
     rows = [(1, i % 2, *([0.7] * len(FEATURES))) for i in range(107)]
     kept = spark.createDataFrame(rows, ["view_id", "had_fail", *FEATURES]).repartition(3)
     assert [r["correlation"] for r in fleet.failure_correlation(kept).collect()] == [None] * len(FEATURES)
+
+
+@pytest.mark.parametrize("bucket_s", [1, 7, 120])
+def test_window_counts_equal_those_of_the_samples_inside(spark, bucket_s):
+    rng = random.Random(bucket_s)
+    samples = [(s, t, e) for s in ("a", "b") for t in range(-40, 300) for e in rng.choices(["OK", "ok", None, "FAIL"], k=rng.choice([0, 1, 1, 2]))]
+    ends = {s: [t for x, t, _ in samples if x == s] for s in ("a", "b")}
+    windows = [(k, s, *(rng.randint(min(ends[s]), max(ends[s])) for _ in range(2))) for k in range(60) for s in (rng.choice("ab"),)]
+    windows += [(99, "a", *windows[0][2:])] if windows[0][1] == "a" else [(99, "b", *windows[0][2:])]
+    expected = {}
+    for k, s, lo, hi in windows:
+        for x, t, e in samples:
+            if x == s and lo <= t <= hi:
+                expected[k, e] = expected.get((k, e), 0) + 1
+    telemetry = spark.createDataFrame(samples, "session_id STRING, t_s BIGINT, event STRING")
+    asked = spark.createDataFrame(windows, "request_id BIGINT, session_id STRING, window_lo BIGINT, window_hi BIGINT")
+    assert {(r[0], r[1]): r[2] for r in drilldown.window_event_counts(telemetry, asked, bucket_s).collect()} == expected
