@@ -6,7 +6,8 @@ held against its language's by Jensen-Shannon distance (0 alike, 1 nothing in co
 short to give a histogram are not judged by it.
 
 Defined results for odd input: a null or empty text has no words and fails the length rule; a
-document with a null or rare language is held against the whole corpus; repeated rows each get
+document without a language, or of one with too little text for a reference, is held against the
+reference nearest to it; without any reference only the other rules count; repeated rows each get
 their own row; an empty table gives no rows. Other columns of the input are not carried by
 ``assess_quality`` and come back unchanged from ``keep_good``.
 
@@ -16,6 +17,8 @@ only the references' partial counts are shuffled.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -27,7 +30,7 @@ CLASSES = {"lower": "[a-z]+", "upper": "[A-Z]+", "digit": "[0-9]+", "symbol": "[
 
 COMMON_WORDS = 10  # of each language
 SHORT_WORD = 4  # most characters of a common word
-LANGUAGE_SHARE = 0.005  # least share of all characters for a language to get its own reference, so at most 200 do
+LANGUAGE_CHARS = 20_000  # least text of a language, without white space, that makes a reference
 
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
@@ -63,69 +66,60 @@ def text_features(docs: DataFrame, id_col: str, text_col: str, lang_col: str) ->
         "id", "lang", "words", "word_chars", F.col("symbol").cast("long").alias("n_symbols"), "n_dup_lines", "classes")
 
 
+REFERENCE = "array<struct<lang: string, classes: array<double>, words: array<string>, counts: array<double>>>"
+
+
 def language_references(docs: DataFrame, id_col: str, text_col: str, lang_col: str) -> list[dict]:
-    """Reference histograms over all documents: at most 200 languages and, under "", everything."""
+    """Reference histograms, over all documents, of every language with enough text."""
     d = text_features(docs, id_col, text_col, lang_col)
     entry = lambda token, n: F.struct(token.alias("token"), n.alias("n"))
     short = F.transform(F.filter("words", lambda w: F.length(w) <= SHORT_WORD), lambda w: entry(w, F.lit(1.0)))
     kinds = [f"class {i}" for i in range(len(CLASSES) + 1)]  # longer than any short word
-    each = d.select("lang", F.explode(F.concat(short, F.array(*[entry(F.lit(k), F.col("classes")[i]) for i, k in enumerate(kinds)]))).alias("x"))
+    each = d.where("lang != ''").select("lang", F.explode(F.concat(short, F.array(*[entry(F.lit(k), F.col("classes")[i]) for i, k in enumerate(kinds)]))).alias("x"))
     counts = reliable_checkpoint(each.groupBy("lang", "x.token").agg(F.sum("x.n").alias("n")))
     is_class = F.col("token").isin(kinds)
-    chars = counts.where(is_class).groupBy("lang").pivot("token", kinds).sum("n").withColumn("total", sum(F.col(k) for k in kinds))
-    total = chars.agg(F.sum("total")).first()[0] or 0.0
-    large = chars.where((F.col("total") > 0) & (F.col("total") >= LANGUAGE_SHARE * total)).collect()
-    if not large:
-        return []
+    chars = counts.where(is_class).groupBy("lang").pivot("token", kinds).sum("n").where(sum(F.col(k) for k in kinds) >= LANGUAGE_CHARS)
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "token"))
-    common: dict[str, list] = {}
-    top = counts.where(~is_class & F.col("lang").isin([r["lang"] for r in large])).withColumn("rank", rank).where(F.col("rank") <= COMMON_WORDS)
-    for r in top.orderBy("lang", "rank").collect():
-        common.setdefault(r["lang"], []).append((r["token"], r["n"]))
-    out = [{"lang": r["lang"], "classes": [r[k] for k in kinds], "common": common.get(r["lang"]) or [("", 1.0)]} for r in large]
-    pooled: dict[str, float] = {}
-    for word, n in (x for r in out for x in r["common"]):
-        pooled[word] = pooled.get(word, 0.0) + n
-    best = sorted(pooled.items(), key=lambda x: (-x[1], x[0]))[:COMMON_WORDS]
-    return [*(r for r in out if r["lang"]), {"lang": "", "classes": [sum(x) for x in zip(*[r["classes"] for r in out])], "common": best}]
-
-
-def distance(p: str, q: str) -> Column:
+    top = counts.where(~is_class).withColumn("rank", rank).where(F.col("rank") <= COMMON_WORDS)
+    common = top.groupBy("lang").agg(F.array_sort(F.collect_list(F.struct("rank", "token", "n"))).alias("common"))
+    return [{"lang": r["lang"], "classes": [r[k] for k in kinds], "words": [x["token"] for x in r["common"]], "counts": [x["n"] for x in r["common"]]}
+            for r in chars.join(common, "lang").orderBy("lang").collect()]
+
+
+def distance(p: str | Column, q: str | Column) -> Column:
     """Jensen-Shannon distance of two arrays of counts, by base-2 logarithms."""
     total = lambda a: F.aggregate(a, F.lit(0.0), lambda s, x: s + x)
     part = lambda x, m: F.when(x > 0, x * F.log2(x / m)).otherwise(0.0)
-    pair = F.zip_with(F.transform(p, lambda x: x / total(p)), F.transform(q, lambda x: x / total(q)),
+    pair = F.zip_with(F.transform(p, lambda x: F.try_divide(x, total(p))), F.transform(q, lambda x: F.try_divide(x, total(q))),
                       lambda x, y: part(x, (x + y) / 2) + part(y, (x + y) / 2))
     return F.sqrt(F.greatest(total(pair) / 2, F.lit(0.0)))
 
 
 def assess_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> DataFrame:
     """One row per document with its counts, both distances and the verdicts."""
-    references = language_references(docs, id_col, text_col, lang_col) or [{"lang": "", "classes": [1.0] * (len(CLASSES) + 1), "common": [("", 1.0)]}]
+    references = language_references(docs, id_col, text_col, lang_col)
     d = text_features(docs, id_col, text_col, lang_col)
-    times = lambda word: F.size(F.filter("seen", lambda w: w == word)).cast("double")
-    numbers = lambda xs: F.array(*[F.lit(float(x)) for x in xs])
-
-    def pick(make) -> Column:
-        """The value of the row's language, or that of the whole corpus."""
-        out = make(references[-1])
-        for r in references[:-1]:
-            out = F.when(F.col("lang") == r["lang"], make(r)).otherwise(out)
-        return out
+    every = F.from_json(F.lit(json.dumps(references)), REFERENCE)
+    usual_words = sorted({w for r in references for w in r["words"]})
+    own_counts = lambda r: F.transform(r["words"], lambda x: F.size(F.filter("seen", lambda w: w == x)).cast("double"))
+    shares_words = lambda r: F.exists("seen", lambda w: F.array_contains(r["words"], w))
+    badness = lambda r: F.greatest(distance("classes", r["classes"]) / MAX_CLASS_DISTANCE,
+                                   F.when(shares_words(r), distance(own_counts(r), r["counts"])).otherwise(1.0) / MAX_COMMON_DISTANCE)
+    nearest = F.array_min(F.transform(every, lambda r: F.struct(badness(r).alias("by"), r.alias("r"))))["r"]
+    known = F.col("lang").isin([r["lang"] for r in references])
 
     d = d.withColumns({
         "n_words": F.size("words").cast("long"),
         "windows": F.expr("""case when size(words) > 3 then transform(slice(words, 1, size(words) - 2),
             (w, i) -> xxhash64(w, get(words, i + 1), get(words, i + 2))) else cast(array() as array<bigint>) end"""),
-        "seen": pick(lambda r: F.filter("words", lambda w: w.isin([x for x, _ in r["common"]]))),
-        "usual_classes": pick(lambda r: numbers(r["classes"])),
-        "usual_common": pick(lambda r: numbers(n for _, n in r["common"])),
-    }).withColumn("common", pick(lambda r: F.array(*[times(x) for x, _ in r["common"]])))
+        "seen": F.filter("words", lambda w: w.isin(usual_words)),
+    }).withColumn("usual", F.when(known, F.get(F.filter(every, lambda r: r["lang"] == F.col("lang")), F.lit(0))).otherwise(nearest))
+    d = d.withColumn("common", own_counts(F.col("usual")))
     d = d.withColumn("words_sorted", F.when(F.size(F.array_distinct("windows")) < F.size("windows"),
                                             F.expr("array_sort(transform(windows, (h, i) -> named_struct('h', h, 'i', i)))")))
     d = d.select("id", "n_words", "word_chars", "n_symbols", "n_dup_lines", F.coalesce(_repeated_words("words"), F.lit(0)).cast("long").alias("n_repeat_words"),
-                 F.when(F.col("word_chars") >= MIN_CHARS_FOR_CLASSES, distance("classes", "usual_classes")).alias("class_distance"),
-                 F.when((F.col("n_words") >= MIN_WORDS_FOR_COMMON) & (F.size("seen") > 0), distance("common", "usual_common")).alias("common_distance"))
+                 F.when(F.col("word_chars") >= MIN_CHARS_FOR_CLASSES, distance("classes", F.col("usual.classes"))).alias("class_distance"),
+                 F.when((F.col("n_words") >= MIN_WORDS_FOR_COMMON) & (F.exists("common", lambda n: n > 0)), distance("common", F.col("usual.counts"))).alias("common_distance"))
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
     usual = (F.coalesce("class_distance", F.lit(0.0)) <= MAX_CLASS_DISTANCE) & (F.coalesce("common_distance", F.lit(0.0)) <= MAX_COMMON_DISTANCE)
     return d.withColumn("base_failed", failed).withColumn("kept", ~failed & usual).withColumnRenamed("id", id_col)
