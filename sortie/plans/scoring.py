@@ -24,7 +24,7 @@ from sortie.config import (
 )
 from sortie.functions import columns as C
 from sortie.operators import fleet as FL
-from sortie.operators import episodes, ordering, scoring, selection, sessions, weight_fit
+from sortie.operators import cause_fit, episodes, ordering, scoring, selection, sessions, weight_fit
 from sortie.operators.ordering import RiskCalibration
 from sortie.runtime import output_dir, reliable_checkpoint
 from sortie.sources import manifests, tables
@@ -222,6 +222,11 @@ def penalty_weight_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     return weight_fit.fit_penalty_weights(weight_fit.early_features(tables.telemetry_samples(spark, data_dir)))
 
 
+def likely_failure_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What probably caused each failure that was logged without a usable reason."""
+    return cause_fit.likely_causes(sessions.session_metrics(tables.telemetry_samples(spark, data_dir)))
+
+
 def write_fleet_csv(fleet: DataFrame, path: str) -> None:
     """CSV export of a scored fleet with a header, overwriting.
 

@@ -48,6 +48,12 @@ class KeyedTable:
         paths = [f"{self.root}/data/{folder}/bucket={b}" for b, folder in sorted(folders.items()) if buckets is None or b in buckets]
         return self.spark.read.schema(self.schema).parquet(*paths) if paths else self.spark.createDataFrame([], self.schema)
 
+    def read_sessions(self, keys: DataFrame) -> DataFrame:
+        """The rows of some sessions; only their buckets are read."""
+        keys = keys.select(self.key)
+        rows = self.read([r[0] for r in keys.select(self._bucket()).distinct().collect()])
+        return rows.join(keys, self._same(rows, keys, [self.key]), "left_semi")
+
     def _bucket(self) -> Column:
         return F.pmod(F.xxhash64(self.key), F.lit(self.buckets)).cast("int")
 

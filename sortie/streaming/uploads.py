@@ -12,6 +12,8 @@ latest loaded batch.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -25,7 +27,7 @@ LOG_FILES_DDL = "path STRING, batch_id BIGINT, uploaded_at TIMESTAMP, content ST
 _DYNAMIC = {"partitionOverwriteMode": "dynamic"}
 
 
-def _apply_uploads(store: str):
+def _apply_uploads(store: str, then: Callable[[SparkSession, list[int]], object] | None = None):
     def apply(arrived: DataFrame, epoch_id: int) -> None:
         spark = arrived.sparkSession
         arrived.write.mode("overwrite").partitionBy("batch_id").parquet(f"{store}/arrived/epoch={epoch_id}")
@@ -40,6 +42,8 @@ def _apply_uploads(store: str):
         telemetry.write.mode("overwrite").options(**_DYNAMIC).partitionBy("batch_id").parquet(f"{store}/telemetry")
         summary = batches.batch_sessions(telemetry, status)
         summary.write.mode("overwrite").options(**_DYNAMIC).partitionBy("batch_id").parquet(f"{store}/sessions")
+        if then is not None:
+            then(spark, touched)
 
     return apply
 
@@ -51,15 +55,18 @@ def start_upload_stream(
     checkpoint: str,
     max_files_per_trigger: int = 1000,
     available_now: bool = True,
+    then: Callable[[SparkSession, list[int]], object] | None = None,
 ) -> StreamingQuery:
     """Start loading upload files from ``source`` into ``store``.
 
     Progress is kept in ``checkpoint``; restarting with the same folders
     resumes after the last committed micro-batch without losing or doubling
-    rows. ``available_now`` processes what has arrived and stops.
+    rows. ``available_now`` processes what has arrived and stops. ``then`` is
+    called at the end of each micro-batch with the ids of the batches it
+    touched, and again if that micro-batch is replayed.
     """
     stream = spark.readStream.schema(LOG_FILES_DDL).option("maxFilesPerTrigger", max_files_per_trigger).parquet(source)
-    writer = stream.writeStream.foreachBatch(_apply_uploads(store)).option("checkpointLocation", checkpoint)
+    writer = stream.writeStream.foreachBatch(_apply_uploads(store, then)).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
