@@ -15,6 +15,7 @@ from __future__ import annotations
 import html
 import math
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -37,7 +38,8 @@ def page_blocks(page: str | None) -> list[tuple[str, list[str]]]:
     """Text and features of every leaf block that has text."""
     page = page or ""
     blocks: list[tuple[str, list[str]]] = []
-    stack: list[tuple[str, list[str]]] = []
+    stack: list[tuple[str, list[str], str]] = []  # open elements: name, features and the block they lie in
+    held: Counter[str] = Counter()  # features of all open elements
     texts: list[str] = []
     linked = at = 0
 
@@ -45,8 +47,8 @@ def page_blocks(page: str | None) -> list[tuple[str, list[str]]]:
         nonlocal linked
         text = " ".join("".join(texts).split())
         if text:
-            own = {f for _, names in stack for f in names}
-            block = next((t for t, _ in reversed(stack) if t not in INLINE), "")
+            own = set(held)
+            block = stack[-1][2] if stack else ""
             size = len(text)
             own |= {f"in {block}", f"size {min(7, size.bit_length())}", "linked" if 2 * linked > size else "plain", "stop" if text[-1] in ".!?:;\"'" else "no stop"}
             if text[0] == "©":
@@ -55,12 +57,22 @@ def page_blocks(page: str | None) -> list[tuple[str, list[str]]]:
         texts.clear()
         linked = 0
 
+    def leave(name: str) -> None:
+        """Close the innermost element of that name and all inside it."""
+        last = None
+        while last != name:
+            last, features, _ = stack.pop()
+            for f in features:
+                held[f] -= 1
+                if not held[f]:
+                    del held[f]
+
     while at < len(page):
         m = TAG.search(page, at)
         piece = page[at:m.start() if m else len(page)]
         if piece:
             texts.append(html.unescape(piece) if "&" in piece else piece)
-            if any(t == "a" for t, _ in stack):
+            if "<a>" in held:
                 linked += len(piece)
         if not m:
             break
@@ -78,15 +90,14 @@ def page_blocks(page: str | None) -> list[tuple[str, list[str]]]:
         elif name not in INLINE or name in SPLIT_INS and (marks or end):
             close()
         if end:
-            for k in range(len(stack) - 1, -1, -1):
-                if stack[k][0] == name:
-                    del stack[k:]
-                    break
+            if f"<{name}>" in held:
+                leave(name)
         elif name not in VOID:
-            if name in ("p", "li", "td", "tr", "dd", "dt", "option") and any(t == name for t, _ in stack[-3:]):  # left open
-                while stack.pop()[0] != name:
-                    pass
-            stack.append((name, [f"<{name}>", *(f".{w}" for w in marks)]))
+            if name in ("p", "li", "td", "tr", "dd", "dt", "option") and any(x[0] == name for x in stack[-3:]):  # left open
+                leave(name)
+            features = [f"<{name}>", *(f".{w}" for w in marks)]
+            held.update(features)
+            stack.append((name, features, name if name not in INLINE else stack[-1][2] if stack else ""))
     close()
     return blocks
 

@@ -17,6 +17,8 @@ value copied into a third of all documents costs one row per repository, owner a
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,6 +41,22 @@ LEAST_VALUE = 6
 MAX_OWNERS = 2
 
 
+def _running(values: Column, combine: Callable[[Column, Column], Column], ahead: bool = False) -> Column:
+    """Every value of an array combined with all before it, or with all after it if ``ahead``.
+
+    Each pass doubles how far a value has seen, so the time grows with n log n. ``values`` is
+    used more than once, so it should be a lambda's variable. Missing values count for nothing.
+    """
+    reach = F.filter(F.array(*[F.lit(1 << k) for k in range(31)]), lambda far: far < F.size(values))
+    other = lambda seen, i, far: F.get(seen, i + far if ahead else i - far)
+    return F.aggregate(reach, values, lambda seen, far: F.transform(seen, lambda x, i: F.coalesce(combine(x, other(seen, i, far)), x, other(seen, i, far))))
+
+
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value worked out once."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
 def _found(kind: str) -> Column:
     """Array of (start, kind number, end, value) of a kind's matches in ``text``.
 
@@ -46,16 +64,33 @@ def _found(kind: str) -> Column:
     """
     pattern = PATTERNS[kind]
     pieces = F.arrays_zip(F.split("text", pattern, -1), F.regexp_extract_all("text", F.lit(pattern), F.lit(0)))
-    spans = F.array().cast("array<struct<start:int,kind:int,end:int,value:string>>")
 
-    def step(s: Column, x: Column) -> Column:
-        start = s["at"] + F.length(x["0"])
-        end = start + F.coalesce(F.length(x["1"]), F.lit(0))
-        span = F.struct(start.alias("start"), F.lit(KINDS.index(kind)).alias("kind"), end.alias("end"), x["1"].alias("value"))
-        return F.struct(end.alias("at"), F.when(x["1"].isNull(), s["out"]).otherwise(F.array_append(s["out"], span)).alias("out"))
+    def span(x: Column, end: Column) -> Column:
+        return F.struct((end - F.length(x["1"])).alias("start"), F.lit(KINDS.index(kind)).alias("kind"), end.alias("end"), x["1"].alias("value"))
+
+    def place(pieces: Column) -> Column:
+        sizes = F.transform(pieces, lambda x: F.length(x["0"]) + F.coalesce(F.length(x["1"]), F.lit(0)))
+        return F.zip_with(pieces, _with(sizes, lambda s: _running(s, lambda a, b: a + b)), span)
 
-    found = F.aggregate(pieces, F.struct(F.lit(0).alias("at"), spans.alias("out")), step, lambda s: s["out"])
-    return F.when(F.col("text").rlike(pattern), found).otherwise(spans)
+    found = F.filter(_with(pieces, place), lambda x: x["value"].isNotNull())
+    return F.when(F.col("text").rlike(pattern), found).otherwise(F.array().cast("array<struct<start:int,kind:int,end:int,value:string>>"))
+
+
+def _apart(base: str, opaque: str) -> Column:
+    """The opaque spans that overlap no base span: no earlier one reaches them, and the next begins after them."""
+
+    def choose(spans: Column) -> Column:
+        ends = F.transform(spans, lambda x: F.when(x["kind"] < BASE_KINDS, x["end"]))
+        starts = F.transform(spans, lambda x: F.when(x["kind"] < BASE_KINDS, x["start"]))
+        reached = _with(ends, lambda e: _running(e, F.greatest))
+        following = _with(starts, lambda s: _running(s, F.least, ahead=True))
+
+        def free(x: Column, before: Column, after: Column) -> Column:
+            return (x["kind"] >= BASE_KINDS) & F.coalesce(before <= x["start"], F.lit(True)) & F.coalesce(after >= x["end"], F.lit(True))
+
+        return _with(reached, lambda r: _with(following, lambda f: F.filter(spans, lambda x, i: free(x, F.get(r, i), F.get(f, i)))))
+
+    return F.when((F.size(base) > 0) & (F.size(opaque) > 0), _with(F.array_sort(F.concat(base, opaque)), choose)).otherwise(F.col(opaque))
 
 
 def _joined(spans: str) -> Column:
@@ -76,10 +111,9 @@ def find_candidates(docs: DataFrame, id_col: str, text_col: str, repo_col: str,
         F.coalesce(F.col(owner_col).cast("string"), F.concat(F.lit("\0"), F.col(repo_col).cast("string")), F.lit("")).alias("owner"), F.coalesce(text_col, F.lit("")).alias("text"),
     ).select("id", "repo", "owner", F.xxhash64("text").alias("text_hash"), *[_found(k).alias(k) for k in KINDS])
     valued = F.filter("assign", lambda x: F.length(F.regexp_replace(x["value"], ASSIGNED, "")) >= LEAST_VALUE)
-    apart = F.expr("filter(opaque, x -> not exists(base, b -> b.start < x.end and x.start < b.end))")
     spans = found.withColumn("assign", valued).select("id", "repo", "owner", "text_hash", F.concat("assign", "access", "hex").alias("base"), "opaque")
     # An outer explode, because Spark would search every text again to drop the empty ones first.
-    return spans.select("id", "repo", "owner", "text_hash", F.explode_outer(F.concat("base", apart)).alias("x")).where("x is not null")
+    return spans.select("id", "repo", "owner", "text_hash", F.explode_outer(F.concat("base", _apart("base", "opaque"))).alias("x")).where("x is not null")
 
 
 def value_owners(found: DataFrame) -> DataFrame:
@@ -119,15 +153,23 @@ def redact_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
                    max_owners: int = MAX_OWNERS) -> DataFrame:
     """The same rows and columns, with every span replaced by its kind in square brackets."""
     text = F.col("text")
+    # Four bytes a code point, so that cutting out a piece takes no longer far into the text.
+    wide = lambda t: F.encode(t, "UTF-32")
+    cut = lambda t, start, end: F.decode(F.substring(t, start * 4 + 1, (end - start) * 4), "UTF-32")
+    names = F.array(*[F.lit(f"[{k}]") for k in KINDS])
+
+    def hide(t: Column, reached: Column) -> Column:
+        """Every span gives the text since those before it and its kind's name, or nothing if it overlaps them."""
+
+        def piece(x: Column, i: Column) -> Column:
+            before = F.coalesce(F.get(reached, i - 1), F.lit(0))
+            return F.when(x["start"] >= before, F.concat(cut(t, before, x["start"]), F.element_at(names, x["kind"] + 1))).otherwise("")
 
-    def step(s: Column, x: Column) -> Column:
-        gap = text.substr(s["at"] + 1, F.greatest(x["start"] - s["at"], F.lit(0)))
-        name = F.element_at(F.array(*[F.lit(f"[{k}]") for k in KINDS]), x["kind"] + 1)
-        hidden = F.when(x["start"] >= s["at"], F.concat(s["out"], gap, name)).otherwise(s["out"])
-        return F.struct(F.greatest(s["at"], x["end"]).alias("at"), hidden.alias("out"))
+        return F.concat(F.array_join(F.transform("spans", piece), ""), cut(t, F.array_max(reached), F.length(text)))
 
-    rest = lambda s: F.concat(s["out"], text.substr(s["at"] + 1, F.length(text)))
-    clean = F.when(F.col("spans").isNull(), text).otherwise(F.aggregate("spans", F.struct(F.lit(0).alias("at"), F.lit("").alias("out")), step, rest))
+    ends = F.transform("spans", lambda x: x["end"])
+    hidden = _with(wide(text), lambda t: _with(ends, lambda e: _with(_running(e, F.greatest), lambda reached: hide(t, reached))))
+    clean = F.when(F.size("spans") > 0, hidden).otherwise(text)
     others = [c for c in docs.columns if c != text_col]
     return _judged_rows(docs, id_col, text_col, repo_col, owner_col, max_owners, others).select(
         *[clean.alias(c) if c == text_col else F.col("row")[c].alias(c) for c in docs.columns])
