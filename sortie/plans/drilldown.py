@@ -16,7 +16,7 @@ from sortie.operators import drilldown as DD
 from sortie.operators import fleet as FL
 from sortie.operators import sessions
 from sortie.plans import fleet as fleet_plans
-from sortie.plans import scoring
+from sortie.plans import loading, scoring
 from sortie.runtime import output_dir, reliable_checkpoint
 from sortie.sources import tables
 
@@ -124,6 +124,12 @@ def session_drilldown(spark: SparkSession, data_dir: str, session_id: str = "S00
     return DD.open_session(tables.telemetry_samples(spark, data_dir), session_id)
 
 
+def stored_session(spark: SparkSession, store: str, session_id: str) -> DataFrame:
+    """:func:`session_drilldown` over the merged uploads under ``store``; only files that may hold the session are read."""
+    samples = loading.stored_telemetry(spark, store).read_one(session_id).select(*TELEMETRY_COLUMNS)
+    return DD.open_session(samples, session_id)
+
+
 def session_card(spark: SparkSession, data_dir: str) -> DataFrame:
     """Class, score, failure facts and features of each served request's session."""
     # The join to the fleet decides which requests can be served.

@@ -48,6 +48,11 @@ class KeyedTable:
         paths = [f"{self.root}/data/{folder}/bucket={b}" for b, folder in sorted(folders.items()) if buckets is None or b in buckets]
         return self.spark.read.schema(self.schema).parquet(*paths) if paths else self.spark.createDataFrame([], self.schema)
 
+    def read_one(self, key: str | None) -> DataFrame:
+        """The rows of one session. Its bucket's files are sorted by session, so the scan skips most of them as well."""
+        wanted = self.spark.range(1).select(F.lit(key).cast("string").alias(self.key))
+        return self.read([wanted.select(self._bucket()).first()[0]]).where(F.col(self.key).eqNullSafe(F.lit(key)))
+
     def read_sessions(self, keys: DataFrame) -> DataFrame:
         """The rows of some sessions; only their buckets are read."""
         keys = keys.select(self.key)
@@ -96,7 +101,8 @@ class KeyedTable:
         folder = uuid.uuid4().hex
         path = f"{self.root}/data/{folder}"
         # Rebalancing splits a bucket that one session fills over several tasks and files.
-        rows.withColumn("bucket", self._bucket()).hint("rebalance", F.col("bucket")).write.partitionBy("bucket").parquet(path)
+        spread = rows.withColumn("bucket", self._bucket()).hint("rebalance", F.col("bucket"))
+        spread.sortWithinPartitions("bucket", self.key).write.partitionBy("bucket").parquet(path)
         filled = [r[0] for r in self.spark.read.schema(f"{self.schema}, bucket INT").parquet(path).select("bucket").distinct().collect()]
         now = {b: f for b, f in folders.items() if b not in (touched or [])} | dict.fromkeys(filled, folder)
         listed = self.spark.createDataFrame(sorted(now.items()) or [(0, None)], "bucket INT, folder STRING")

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import functions as F
 
 from sortie.operators import session_facts, sessions
-from sortie.plans import loading
+from sortie.plans import drilldown, loading
 from sortie.sources import keyed, tables
 from tests.conftest import rows_of
 
@@ -69,3 +69,18 @@ def test_added_samples_give_the_metrics_of_a_full_scan(spark, data_root, workdir
         store.add(telemetry.where(part == batch), batch)
     full = sessions.session_metrics(telemetry)
     assert rows_of(store.metrics().collect()) == rows_of(full.collect())
+
+
+def test_opening_a_stored_session_reads_its_bucket_only(spark, data_root, workdir):
+    merged = loading.telemetry_session_upsert(spark, f"{data_root}/sf0.01", workdir)
+    table = loading.stored_telemetry(spark, workdir)
+    name = merged.agg(F.max("session_id")).first()[0]
+    scan = table.read_one(name)
+    assert len({os.path.dirname(f) for f in scan.inputFiles()}) == 1
+    assert f"EqualNullSafe(session_id,{name})" in scan._jdf.queryExecution().toString()
+    got = drilldown.stored_session(spark, workdir, name)
+    assert [r["t_s"] for r in got.collect()] == sorted(r["t_s"] for r in merged.where(F.col("session_id") == name).collect())
+    assert drilldown.stored_session(spark, workdir, "never there").count() == 0
+    for path in table.read().inputFiles():
+        ids = [r[0] for r in spark.read.parquet(path).select("session_id").collect()]
+        assert ids == sorted(ids)
