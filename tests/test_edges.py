@@ -195,6 +195,16 @@ def test_session_series_keeps_each_request_in_time_order(spark, salts):
     assert seen == {1: list(range(3000)), 2: [1, 3, 3, 5], 3: list(range(3000)), 5: [0]}
 
 
+def test_samples_are_put_in_order_before_requests_copy_them(spark):
+    from sortie.operators import drilldown
+
+    samples = spark.range(1000).selectExpr("'HOT' AS session_id", "id AS t_s", "'OK' AS event")
+    requests = spark.range(500).selectExpr("id AS request_id", "'HOT' AS session_id")
+    ordered = drilldown.requested_samples(samples, requests, bucket_s=100).selectExpr("_bucket", "size(_samples) AS n", "size(_requests) AS asked").collect()
+    assert [tuple(r) for r in ordered] == [(b, 100, 500) for b in range(10)]
+    assert drilldown.session_series(samples, requests).count() == 500_000
+
+
 def test_views_give_the_same_rows_however_they_are_spread(spark, data_root):
     from sortie.plans import scoring
     from sortie.sources import tables
