@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sortie.operators import episodes, labels, quality, sessions
@@ -83,6 +83,19 @@ def feed_table_rebuild(spark: SparkSession, data_dir: str, out_dir: str | None =
     )
 
 
+def distinct_rows(samples: DataFrame) -> DataFrame:
+    """Every different row with its number of ``copies`` and of different rows of its key, ``versions``.
+
+    The feed is shuffled once, by key: equal rows have equal keys, so they
+    are merged and their key's rows counted where they are. Rows without a
+    session or time contradict nothing.
+    """
+    keys = ["session_id", "t_s"]
+    merged = samples.repartition(*keys).groupBy(*samples.columns).agg(F.count(F.lit(1)).alias("copies"))
+    versions = F.count(F.lit(1)).over(Window.partitionBy(*keys))
+    return merged.withColumn("versions", F.when(F.expr("session_id IS NULL OR t_s IS NULL"), 1).otherwise(versions))
+
+
 def repair_tables(spark: SparkSession, telemetry: DataFrame, manifest_table: DataFrame, root: str) -> DataFrame:
     """Load a feed with repeated keys: merge exact repeats, quarantine contradictory samples.
 
@@ -93,13 +106,10 @@ def repair_tables(spark: SparkSession, telemetry: DataFrame, manifest_table: Dat
     telemetry table.
     """
     version = versioned.new_version(root)
-    rows = labels.normalize_samples(telemetry)
-    columns = rows.columns
-    rows = versioned.add_table(spark, version, "distinct_rows", rows.groupBy(*columns).agg(F.count(F.lit(1)).alias("copies")))
-    contradictory = rows.groupBy("session_id", "t_s").count().where(F.col("count") > 1).select("session_id", "t_s")
-    keys = ["session_id", "t_s"]
-    quarantine = versioned.add_table(spark, version, "quarantine", rows.join(contradictory, keys, "left_semi").select(*columns))
-    loaded = versioned.add_table(spark, version, "telemetry", rows.join(quarantine.select(*keys).distinct(), keys, "left_anti").select(*columns))
+    samples = labels.normalize_samples(telemetry)
+    rows = versioned.add_table(spark, version, "distinct_rows", distinct_rows(samples))
+    quarantine = versioned.add_table(spark, version, "quarantine", rows.where("versions > 1").select(*samples.columns))
+    loaded = versioned.add_table(spark, version, "telemetry", rows.where("versions = 1").select(*samples.columns))
     versioned.add_table(spark, version, "sessions", sessions.sessions_table(loaded, manifests.session_stamps(manifest_table)))
     read = rows.agg(F.coalesce(F.sum("copies"), F.lit(0)).alias("read"), F.count(F.lit(1)).alias("different")).first()
     counts = (read["read"], read["read"] - read["different"], quarantine.count(), loaded.count())

@@ -52,6 +52,13 @@ def test_repair_keeps_every_row_in_one_table(spark, workdir):
         assert versioned.read_current(spark, workdir, "sessions").count() == 3
 
 
+def test_repair_shuffles_the_feed_once(spark):
+    rows = feed.distinct_rows(spark.createDataFrame([sample("a", 0), sample("a", 0), sample("a", 1), sample("a", 1, temp=90.0), sample(None, 1), sample(None, 1, temp=90.0)], SAMPLE))
+    assert sorted((r["session_id"] or "", r["t_s"], r["copies"], r["versions"]) for r in rows.collect()) == [("", 1, 1, 1)] * 2 + [("a", 0, 2, 1)] + [("a", 1, 1, 2)] * 2
+    plan = rows._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    assert plan.count("Exchange hashpartitioning") == 1
+
+
 def test_episodes_do_not_depend_on_block_size(spark):
     hot = [*range(3, 12), 14, *range(19, 25)]
     rows = spark.createDataFrame([sample("a", t, temp=86.0 + t if t in hot else float("nan")) for t in range(30)], SAMPLE)
