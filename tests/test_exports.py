@@ -49,6 +49,19 @@ def test_window_export_files_match_important_rows(spark, data_root, workdir):
         assert sorted(got) == sorted(expected[r["request_id"]])
 
 
+def test_window_export_stores_only_the_requests_besides_its_files(spark, workdir, monkeypatch):
+    samples = "'S1' AS session_id, id AS t_s, 15D AS voltage_v, 5D AS current_a, 40D AS temp_c, 30D AS cpu_load_pct, 0.9D AS link_q, 'FAIL' AS event, '' AS fail_reason"
+    spark.range(30).selectExpr(*samples.split(", ")).write.parquet(f"{workdir}/telemetry_samples.parquet")
+    request = "id AS request_id, 'S1' AS session_id, timestamp'2024-01-01' AS requested_at, 60L AS focus_span_s, false AS auto_focus, 10L AS window_lo, 19L AS window_hi, true AS only_important"
+    spark.range(2).selectExpr(*request.split(", ")).write.parquet(f"{workdir}/drilldown_requests.parquet")
+    stored = []
+    keep = drilldown.reliable_checkpoint
+    monkeypatch.setattr(drilldown, "reliable_checkpoint", lambda df: stored.append(df.columns) or keep(df))
+    report = drilldown.window_export(spark, workdir, f"{workdir}/out").collect()
+    assert sorted((r["request_id"], r["rows"]) for r in report) == [(0, 10), (1, 10)]
+    assert len(stored) == 1 and "window_lo" in stored[0]
+
+
 def test_session_log_export_files_hold_each_session(spark, data_root, workdir):
     data_dir = f"{data_root}/odd"
     manifest = loading.session_log_export(spark, data_dir, workdir).collect()
