@@ -2,6 +2,15 @@
 
 from __future__ import annotations
 
+import os
+import re
+import uuid
+from collections.abc import Iterator
+from itertools import groupby
+from urllib.parse import urlparse
+
+import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -185,6 +194,32 @@ def session_log_export(spark: SparkSession, data_dir: str, out_dir: str | None =
     return write_session_logs(tables.telemetry_samples(spark, data_dir), out)
 
 
+def write_logs_to_disk(lines: DataFrame, folder: str) -> None:
+    """Write ``(session, line)`` rows, sorted by session in each partition, to ``session=<key>`` folders on a shared disk.
+
+    Each task opens its files itself. Spark's writer would begin several
+    processes for each file and folder on a disk, to set permissions, and then
+    move all folders one by one. A file appears under its name when it is
+    whole, and a task that runs again replaces its files.
+    """
+    header = ",".join(TELEMETRY_COLUMNS) + "\n"
+
+    def write(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        name = f"part-{TaskContext.get().partitionId():06d}.csv"
+        rows = (row for part in parts for row in zip(part.column(0).to_pylist(), part.column(1).to_pylist()))
+        for session, own in groupby(rows, lambda row: row[0]):
+            log = f"{folder}/session={session}"
+            os.makedirs(log, exist_ok=True)
+            draft = f"{log}/.{name}-{uuid.uuid4().hex}"
+            with open(draft, "w", encoding="utf-8", newline="") as out:
+                out.write(header)
+                out.writelines(f"{line}\n" for _, line in own)
+            os.replace(draft, f"{log}/{name}")
+        yield from ()
+
+    lines.mapInArrow(write, "session string").write.format("noop").mode("overwrite").save()
+
+
 def write_session_logs(telemetry: DataFrame, out: str) -> DataFrame:
     """Write one CSV log per session plus a manifest, replacing an earlier export in ``out``.
 
@@ -192,19 +227,21 @@ def write_session_logs(telemetry: DataFrame, out: str) -> DataFrame:
     with a header and the nine telemetry columns, rows in ``t_s`` order. The
     rows are range-partitioned on ``(key, t_s)``, so a very long session is
     written by several tasks as consecutive part files of its one folder
-    instead of by one task. The manifest is written as JSON lines to
+    instead of by one task. The manifest is written last, as JSON lines to
     ``<out>/manifest`` (one entry per session, each with the export's
     ``generated_at``) and returned.
     """
     keyed = telemetry.withColumn("session", log_folder_key(F.col("session_id")))
-    (
-        keyed.repartitionByRange("session", "t_s")
-        .sortWithinPartitions("session", "t_s")
-        .write.mode("overwrite")
-        .partitionBy("session")
-        .options(**CSV_WRITE_OPTIONS)
-        .csv(f"{out}/logs")
-    )
+    ordered = keyed.repartitionByRange("session", "t_s").sortWithinPartitions("session", "t_s")
+    store = telemetry.sparkSession.sparkContext._jsc.hadoopConfiguration().get("fs.defaultFS")
+    on_disk = urlparse(out if urlparse(out).scheme else store).scheme == "file"
+    # On a disk this only clears an earlier export.
+    rows = ordered.limit(0) if on_disk else ordered
+    rows.write.mode("overwrite").partitionBy("session").options(**CSV_WRITE_OPTIONS).csv(f"{out}/logs")
+    if on_disk:
+        options = {k: str(v).lower() if isinstance(v, bool) else v for k, v in CSV_WRITE_OPTIONS.items()}
+        line = F.to_csv(F.struct(*TELEMETRY_COLUMNS), options).alias("line")
+        write_logs_to_disk(ordered.select("session", line), re.sub("^file:/+", "/", f"{out}/logs"))
     stamp = F.date_format(F.current_timestamp(), "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
     manifest = telemetry.groupBy("session_id").agg(
         (F.max("t_s") + 1).alias("duration_s"), F.count(F.lit(1)).alias("rows")

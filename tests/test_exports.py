@@ -94,3 +94,15 @@ def test_session_logs_keep_awkward_ids_apart(spark, workdir):
         written = _read_folder(m["file"], LOG_HEADER)
         assert [x[0] for x in written] == [m["session_id"]] * m["rows"]
         assert [int(x[1]) for x in written] == list(range(m["rows"]))
+
+
+def test_session_logs_are_single_files_and_replace_earlier_ones(spark, workdir):
+    sample = ", ".join(["15D AS voltage_v", "5D AS current_a", "40D AS temp_c", "30D AS cpu_load_pct", "0.9D AS link_q", "'OK' AS event", "'' AS fail_reason"])
+    samples = spark.range(60).selectExpr("concat('S', id % 20) AS session_id", "id AS t_s", *sample.split(", ")).coalesce(1)
+    loading.write_session_logs(samples, workdir)
+    manifest = loading.write_session_logs(samples.where("session_id < 'S15'"), workdir).collect()
+    assert sorted(glob.glob(f"{workdir}/logs/session=*")) == sorted(m["file"] for m in manifest)
+    for m in manifest:
+        # No checksum or other side file, each of which would take as long to make as the log.
+        assert all(name.startswith("part-") for name in os.listdir(m["file"]))
+        assert len(_read_folder(m["file"], LOG_HEADER)) == m["rows"] == 3
