@@ -104,8 +104,10 @@ def load_log_folder(spark: SparkSession, folder: str, out: str) -> DataFrame:
         raise NoSessionFiles(f"no file in {folder} matches the session file pattern S*.csv")
     lines = session_lines(files)
     status = statuses(files, lines)
-    loaded = batches.loaded_telemetry(lines, status)
-    summary = batches.batch_sessions(loaded, status).drop("batch_id")
+    # All lines have the same batch_id, so a join that shuffles by it would give them all to one task.
+    small = broadcast_if_small(status)
+    loaded = batches.loaded_telemetry(lines, small)
+    summary = batches.batch_sessions(loaded, small).drop("batch_id")
     if status.first()["status"] != "loaded":
         return spark.createDataFrame([], summary.schema)
     version = versioned.new_version(out)

@@ -91,7 +91,9 @@ def parse_session_lines(session_files: DataFrame) -> DataFrame:
     """
     width = _widest_header(session_files)
     schema = ", ".join(f"f{i} STRING" for i in range(width))
-    lines = session_files.select(
+    # A stored table may hold very many files in few scan tasks; dealt anew, a task has a bounded share of the text.
+    files = session_files.select("batch_id", "path", "content").hint("rebalance", "path")
+    lines = files.select(
         "batch_id", "path", F.split(F.regexp_replace(F.col("content"), "\r\n", "\n"), "\n").alias("_lines")
     )
     # Each step is its own projection so the CSV parser runs once per line.

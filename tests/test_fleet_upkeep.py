@@ -6,6 +6,7 @@ import os
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from sortie.operators import episodes, weight_fit
 from sortie.plans import feed, loading, refresh, scoring
@@ -41,6 +42,19 @@ def test_log_folder(spark, workdir):
     assert versioned.read_current(spark, out, "telemetry").count() == 2
 
 
+def test_log_folder_is_loaded_by_many_tasks(spark, workdir):
+    # made-up session logs
+    for i in range(20):
+        write(f"{workdir}/logs", f"S{i}.csv", HEADER + f"S{i},0,1,1,1,1,1,OK,\n")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        assert loading.load_log_folder(spark, f"{workdir}/logs", f"{workdir}/tables").count() == 20
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    stored = versioned.read_current(spark, f"{workdir}/tables", "telemetry")
+    assert stored.select(F.input_file_name()).distinct().count() > 1
+
+
 def test_repair_keeps_every_row_in_one_table(spark, workdir):
     rows = [sample("a", 0), sample("a", 0), sample("a", 1), sample("a", 1, temp=90.0), sample("a", 1), sample("a ", 1), sample("b", 0, reason=None), sample("b", 0)]
     listed = spark.createDataFrame([], "batch_id BIGINT, generated_at STRING, sessions ARRAY<STRUCT<session_id: STRING, duration_s: BIGINT, file: STRING>>")
