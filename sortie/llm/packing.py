@@ -44,9 +44,9 @@ def cut_documents(docs: DataFrame, tokenizer: str, id_col: str, text_col: str, l
 
     def cut(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = word_encoder(tokenizer)
-        for part in batches(parts, 500):
+        for part in batches(parts, 2000):
             rows, pieces = [], []
-            for k, ids in enumerate(encoder.encode(part.column(1).to_pylist())):
+            for k, ids in enumerate(encoder.encode(part.column(1))):
                 ids += END
                 for piece, at in enumerate(range(0, len(ids), 4 * length)):
                     own = ids[at:at + 4 * length]

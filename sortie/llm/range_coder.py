@@ -1,190 +1,191 @@
 """Range coder for token ids that mixes order-2, order-1 and order-0 predictions.
 
 Blocks are coded independently: each starts with an empty model, so any block can be read alone.
-The code interval of the next id is cut by three models. Order 2 and order 1 each predict the id
-that last followed the same two ids or the same one, with a share that grows while they are right.
-Order 0 spreads the rest by how often ids have occurred in the block. All blocks of a call move in
-step, one numpy operation for the same place in every block.
+A block is cut into strands of consecutive ids that are coded in step, one numpy operation for the
+same place in every strand, and all strands teach one model. The code interval of the next id is
+cut by three predictions. Order 2 and order 1 each name the id that most often followed the same
+two ids or the same one; order 0 spreads the rest by how often ids have occurred in the block. How
+much each gets is learned from how often it was right when both were as sure as they are now. The
+model takes in what was coded at a growing distance, then every ``STRIDE`` places up to the end.
 """
 
 from __future__ import annotations
 
 import zlib
+from collections.abc import Iterator
 
 import numpy as np
 
-BLOCK = 4096  # ids in a block
-LANES = 512  # blocks coded in step
-REFRESH = (256, 1024, 2048)  # places at which order 0 takes in what the block has had so far
-GAIN = 32  # weight of an occurrence against the one that every id has from the start
-SLOTS = 1024  # contexts kept by order 1 and by order 2
-SPAN = np.int64(1 << 24)  # distance of two blocks in the joint list of order 0
+BLOCK = 1 << 21  # ids in a block, about
+STRANDS = 2048  # strands of a full block
+SHORTEST = 256  # ids in a strand of a small block
+STRIDE = 64  # places coded with an unchanged model
+SLOTS = 1 << 18  # contexts kept by order 2
+SURE = 15  # highest count of how sure a guess is; fits into the low four bits of a guess
 U = np.uint64
+HALF = U(32)
 LOW32 = U(0xFFFFFFFF)
 
 
 class _Mixer:
-    """The three models of every block."""
-
-    def __init__(self, lanes: int, n_ids: int):
-        self.lanes, self.n_ids = lanes, n_ids
-        self.at = np.arange(lanes, dtype=np.int64)
-        self.slot, self.base = self.at * SLOTS, self.at * SPAN
-        self.next = [np.zeros(lanes * SLOTS, np.int32) for _ in range(2)]
-        self.odds = [np.full(lanes, 64, np.int64) for _ in range(2)]
-        self.last = [np.zeros(lanes, np.int64) for _ in range(2)]
-        self._take_in(np.zeros((0, lanes), np.int64))
-
-    def _take_in(self, ids: np.ndarray) -> None:
-        """Order 0 from here on: each id has one unit, and ``GAIN`` more for each occurrence so far.
-
-        The sorted occurrences stand for the running totals of all ids: ``edges`` holds where the
-        units of each occurrence begin. One entry before each block's saves a case.
-        """
-        n = len(ids)
-        width = n + 1
-        past = np.full((self.lanes, width), -GAIN - 1, np.int64)
-        past[:, 1:] = np.sort(ids.T, axis=1)
-        steps = GAIN * np.arange(-1, n, dtype=np.int64)
-        steps[0] = 0
-        self.edges = (past + steps + self.base[:, None]).ravel()
-        self.past = past.ravel()
-        new = np.append(True, self.past[1:] != self.past[:-1])
-        run = np.cumsum(new) - 1
-        starts = np.flatnonzero(new)
-        self.begin = self.past + GAIN * (starts[run] % width - 1)
-        self.size = 1 + GAIN * np.diff(np.append(starts, len(run)))[run]
-        self.first = self.at * width + 1
-        self.total = self.n_ids + GAIN * n
-
-    def find(self, place: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The ids whose units hold the places under order 0, and where these begin and how many they are."""
-        at = place + self.base
-        k = np.searchsorted(self.edges, at, "right") - 1
-        seen = at - self.edges[k] <= GAIN
-        unseen = place - GAIN * (k + 1 - self.first)
-        return np.where(seen, self.past[k], unseen), np.where(seen, self.begin[k], place), np.where(seen, self.size[k], 1)
-
-    def predict(self, i: int, ids: np.ndarray) -> None:
-        if i in REFRESH:
-            self._take_in(ids[:i])
-        a, b = self.last
-        self.key = self.slot + (a & (SLOTS - 1)), self.slot + ((a * 40503 + b * 9973 >> 3) & (SLOTS - 1))
-        self.guess = self.next[0][self.key[0]], self.next[1][self.key[1]]
-        self.two = self.total * self.odds[1] >> 6
-        self.one = self.total * self.odds[0] >> 6
-        self.both = self.one + self.two
-        self.all = self.both + self.total
-
-    def learn(self, x: np.ndarray) -> None:
-        for k in (0, 1):
-            odds = self.odds[k]
-            odds -= odds >> 4  # stays at 15 or more
-            odds += (self.guess[k] == x) * 64
-            self.next[k][self.key[k]] = x
-        self.last = [x, self.last[0]]
-
-
-def _shares(grid: np.ndarray, since: int, until: int, n_ids: int) -> tuple[np.ndarray, np.ndarray]:
-    """What ``_Mixer.find`` tells of begin and size, for known ids between two places."""
-    ids = grid[since:until]
-    starts, sizes = np.empty_like(ids), np.empty_like(ids)
-    for k in range(grid.shape[1]):
-        x, seen = ids[:, k], np.bincount(grid[:since, k], minlength=n_ids)
-        n = seen[x]
-        starts[:, k] = x + GAIN * (np.cumsum(seen)[x] - n)
-        sizes[:, k] = 1 + GAIN * n
-    return starts, sizes
-
-
-def _shifts(low: np.ndarray, width: np.ndarray):
-    """Blocks whose leading 16 bits are settled, again and again, with the interval shifted on."""
-    go = np.flatnonzero(((low ^ (low + width)) >> U(48) == 0) | (width <= LOW32))
-    while len(go):
-        a, w = low[go], width[go]
-        narrow = (a ^ (a + w)) >> U(48) != 0
-        if narrow.any():
-            w[narrow] = -a[narrow] & LOW32
-        yield go, a >> U(48)
-        a, w = a << U(16), w << U(16)
-        low[go], width[go] = a, w
-        go = go[((a ^ (a + w)) >> U(48) == 0) | (w <= LOW32)]
+    """The three models of a block and their shares of the code interval, which has ``1 << self.all`` units."""
+
+    def __init__(self, n_ids: int):
+        self.n_ids, self.bits = n_ids, n_ids.bit_length() + 3
+        self.all = self.bits + 6
+        self.guess = [np.zeros(n, np.int32) for n in (n_ids, SLOTS)]  # the next id, and in the low bits how sure
+        self.sure = [np.zeros(n, np.int32) for n in (n_ids, SLOTS)]
+        self.seen = np.zeros(n_ids, np.int64)
+        self.right = np.tile(np.array([1.0, 1.0, 2.0]), (2 * (SURE + 1) ** 2, 1))
+        self._share()
+
+    def _share(self) -> None:
+        """Units of every id under order 0, each at least one, and of the three orders for every state."""
+        units = self.seen * ((1 << self.bits) - self.n_ids) // (self.seen.sum() + self.n_ids // 32 + 1)
+        units += ((1 << self.bits) - units.sum()) // self.n_ids
+        units[0] += (1 << self.bits) - units.sum()
+        self.begin = np.append(0, np.cumsum(units))
+        least = 1 << self.bits  # lets order 0 give each id a unit
+        part = self.right / self.right.sum(axis=1, keepdims=True) * ((1 << self.all) - 3 * least)
+        self.two = part[:, 0].astype(np.int64) + least
+        self.both = self.two + part[:, 1].astype(np.int64) + least
+
+    def predict(self, a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, ...]:
+        """After ids ``b`` and ``a``: the slot of order 2, the guesses of orders 1 and 2, and the state they are in."""
+        slot = (a * 40503 + b * 9973) & (SLOTS - 1)
+        g, h = self.guess[0][a], self.guess[1][slot]
+        one, two = g >> 4, h >> 4
+        return slot, one, two, (((h & SURE) << 4 | (g & SURE)) << 1) + (one == two)
+
+    def learn(self, x: np.ndarray, a: np.ndarray, predicted: tuple[np.ndarray, ...]) -> None:
+        """Take in ids ``x`` that followed ``a`` and what was predicted. A guess that was wrong too often gives way."""
+        slot, one, two, state = predicted
+        by_one, by_two = one == x, two == x
+        outcome = np.where(by_two, 0, 2 - by_one)
+        self.right += np.bincount(state * 3 + outcome, minlength=self.right.size).reshape(self.right.shape)
+        for guess, sure, key, old, hit in zip(self.guess, self.sure, (a, slot), (one, two), (by_one, by_two)):
+            np.add.at(sure, key, hit.astype(np.int32) * 2 - 1)
+            now = sure[key]
+            sure[key] = kept = np.clip(now, 0, SURE)
+            guess[key] = old << 4 | kept
+            lost = np.flatnonzero((now < 0) & ~hit)
+            guess[key[lost]] = x[lost] << 4
+        self.seen += np.bincount(x, minlength=self.n_ids)
+        self._share()
+
+
+def _stretches(steps: int) -> Iterator[tuple[int, int]]:
+    """Places between which the model stays the same."""
+    at = 0
+    while at < steps:
+        end = min(steps, at + min(max(at, 1), STRIDE))
+        yield at, end
+        at = end
+
+
+def _grid(n: int) -> tuple[int, int]:
+    """Places in a strand and strands of a block of ``n`` ids."""
+    steps = -(-n // min(STRANDS, -(-n // SHORTEST)))
+    return steps, -(-n // steps)
+
+
+def _carry(words: np.ndarray, at: np.ndarray) -> None:
+    """Add one to the words before these places, and to those before them that overflow."""
+    while len(at):
+        at = at - 1
+        words[at] += np.uint32(1)
+        at = at[words[at] == 0]
+
+
+def _encode_block(ids: np.ndarray, n_ids: int) -> bytes:
+    steps, strands = _grid(len(ids))
+    grid = np.zeros((steps + 2, strands), np.int64)  # two zeros precede each strand
+    grid[2:] = np.append(ids, np.zeros(steps * strands - len(ids), ids.dtype)).reshape(strands, steps).T
+    mix = _Mixer(n_ids)
+    low, width = np.zeros(strands, U), np.full(strands, U(2**64 - 1))
+    room = steps + 1
+    words, first = np.zeros(strands * room, np.uint32), np.arange(strands) * room
+    used = first.copy()
+    for since, until in _stretches(steps):
+        x, a, b = (grid[since + k:until + k].ravel() for k in (2, 1, 0))
+        _, one, two, state = predicted = mix.predict(a, b)
+        both, top = mix.both[state], mix.two[state]
+        rest = (1 << mix.all) - both
+        start = both + (mix.begin[x] * rest >> mix.bits)
+        end = both + (mix.begin[x + 1] * rest >> mix.bits)
+        by_two, by_one = two == x, one == x
+        start = np.where(by_two, 0, np.where(by_one, top, start))
+        size = np.where(by_two, top, np.where(by_one, both, end)) - start
+        for start, size in zip(start.astype(U).reshape(-1, strands), size.astype(U).reshape(-1, strands)):
+            unit = width >> U(mix.all)
+            start *= unit
+            low += start
+            _carry(words, used[low < start])
+            width = unit * size
+            go = np.flatnonzero(width <= LOW32)
+            words[used[go]] = low[go] >> HALF
+            used[go] += 1
+            low[go] <<= HALF
+            width[go] <<= HALF
+        mix.learn(x, a, predicted)
+    low += LOW32  # the rest of the code may be zeros
+    _carry(words, used[low < LOW32])
+    words[used] = low >> HALF
+    sizes = used + 1 - first
+    body = words.reshape(strands, room)[np.arange(room) < sizes[:, None]]
+    return zlib.crc32(ids.astype("<u4").tobytes()).to_bytes(4, "little") + sizes.astype("<u4").tobytes() + body.astype("<u4").tobytes()
+
+
+def _decode_block(block: bytes, n: int, n_ids: int) -> np.ndarray:
+    steps, strands = _grid(n)
+    room = steps + 2
+    sizes = np.frombuffer(block, "<u4", strands, 4)
+    words = np.zeros((strands, room), U)
+    words[np.arange(room) < sizes[:, None]] = np.frombuffer(block, "<u4", offset=4 + 4 * strands)
+    code, width = words[:, 0] << HALF | words[:, 1], np.full(strands, U(2**64 - 1))
+    words, used = words.ravel(), np.arange(strands) * room + 2
+    grid = np.zeros((steps + 2, strands), np.int64)
+    mix = _Mixer(n_ids)
+    last = (1 << mix.all) - 1
+    for since, until in _stretches(steps):
+        holder = np.repeat(np.arange(n_ids, dtype=np.int32), np.diff(mix.begin))
+        for i in range(since, until):
+            _, one, two, state = mix.predict(grid[i + 1], grid[i])
+            both, top = mix.both[state], mix.two[state]
+            rest = last + 1 - both
+            unit = width >> U(mix.all)
+            place = np.minimum((code // unit).astype(np.int64), last)
+            x = holder[((np.maximum(place - both, 0) + 1 << mix.bits) - 1) // rest]
+            start = both + (mix.begin[x] * rest >> mix.bits)
+            end = both + (mix.begin[x + 1] * rest >> mix.bits)
+            by_two, by_one = place < top, place < both
+            grid[i + 2] = np.where(by_two, two, np.where(by_one, one, x))
+            start = np.where(by_two, 0, np.where(by_one, top, start))
+            size = np.where(by_two, top, np.where(by_one, both, end)) - start
+            code -= unit * start.astype(U)
+            width = unit * size.astype(U)
+            go = np.flatnonzero(width <= LOW32)
+            code[go] = code[go] << HALF | words[used[go]]
+            used[go] += 1
+            width[go] <<= HALF
+        x, a, b = (grid[since + k:until + k].ravel() for k in (2, 1, 0))
+        mix.learn(x, a, mix.predict(a, b))
+    return grid[2:].T.ravel()[:n].astype("<u4")
 
 
 def encode(ids: np.ndarray, n_ids: int) -> list[bytes]:
     """Coded blocks of an array of ids below ``n_ids``, each with its checksum in front."""
-    out = []
-    for at in range(0, len(ids), BLOCK * LANES):
-        part = ids[at:at + BLOCK * LANES].astype(np.int64)
-        lanes = -(-len(part) // BLOCK)
-        steps = min(len(part), BLOCK)
-        padded = np.zeros(lanes * BLOCK, np.int64)
-        padded[:len(part)] = part
-        grid = np.ascontiguousarray(padded.reshape(lanes, BLOCK).T)
-        mix = _Mixer(lanes, n_ids)
-        low, width = np.zeros(lanes, U), np.full(lanes, U(2**64 - 1))
-        words, used = np.zeros((lanes, 3 * steps + 8), "<u2"), np.zeros(lanes, np.int64)
-        for i in range(steps):
-            mix.predict(i, grid)
-            x = grid[i]
-            if i == 0 or i in REFRESH:
-                starts, sizes = _shares(grid, i, next((r for r in REFRESH if r > i), steps), n_ids)
-                since = i
-            start, size = starts[i - since] + mix.both, sizes[i - since]
-            first, second = mix.guess[1] == x, mix.guess[0] == x
-            start = np.where(first, 0, np.where(second, mix.two, start))
-            size = np.where(first, mix.two, np.where(second, mix.one, size))
-            unit = width // mix.all.astype(U)
-            low += unit * start.astype(U)
-            width = unit * size.astype(U)
-            for go, settled in _shifts(low, width):
-                words[go, used[go]] = settled
-                used[go] += 1
-            mix.learn(x)
-        for k in range(lanes):
-            tail = int(low[k]).to_bytes(8, "big")
-            body = words[k, :used[k]].tobytes() + b"".join(tail[j:j + 2][::-1] for j in range(0, 8, 2))
-            plain = part[k * BLOCK:(k + 1) * BLOCK].astype("<u4").tobytes()
-            out.append(zlib.crc32(plain).to_bytes(4, "little") + body)
-    return out
+    size = -(-len(ids) // max(1, round(len(ids) / BLOCK)))
+    return [_encode_block(ids[at:at + size], n_ids) for at in range(0, len(ids), size or 1)]
 
 
 def decode(blocks: list[bytes], n: int, n_ids: int) -> np.ndarray:
     """The ``n`` ids that ``encode`` was given. A block that fails its checksum is an error."""
     out = np.empty(n, np.uint32)
-    for at in range(0, len(blocks), LANES):
-        group = blocks[at:at + LANES]
-        lanes, begun = len(group), at * BLOCK
-        steps = min(n - begun, BLOCK)
-        words = np.zeros((lanes, max(map(len, group)) // 2 + 3 * BLOCK), U)
-        for k, block in enumerate(group):
-            got = np.frombuffer(block, "<u2", offset=4)
-            words[k, :len(got)] = got
-        code = words[:, 0] << U(48) | words[:, 1] << U(32) | words[:, 2] << U(16) | words[:, 3]
-        used = np.full(lanes, 4, np.int64)
-        mix = _Mixer(lanes, n_ids)
-        low, width = np.zeros(lanes, U), np.full(lanes, U(2**64 - 1))
-        grid = np.zeros((steps, lanes), np.int64)
-        for i in range(steps):
-            mix.predict(i, grid)
-            unit = width // mix.all.astype(U)
-            value = np.minimum((code - low) // unit, (mix.all - 1).astype(U)).astype(np.int64)
-            first, second = value < mix.two, value < mix.both
-            x = np.where(first, mix.guess[1], mix.guess[0])
-            start, size = np.where(first, 0, mix.two), np.where(first, mix.two, mix.one)
-            rest = np.flatnonzero(~second)
-            found, begin, share = mix.find(np.maximum(value - mix.both, 0))
-            x[rest], start[rest], size[rest] = found[rest], (begin + mix.both)[rest], share[rest]
-            low += unit * start.astype(U)
-            width = unit * size.astype(U)
-            for go, _ in _shifts(low, width):
-                code[go] = code[go] << U(16) | words[go, used[go]]
-                used[go] += 1
-            grid[i] = x
-            mix.learn(x)
-        for k, block in enumerate(group):
-            have = grid[:max(0, min(BLOCK, n - begun - k * BLOCK)), k].astype("<u4")
-            if zlib.crc32(have.tobytes()).to_bytes(4, "little") != block[:4]:
-                raise ValueError(f"block {at + k} is damaged: its ids do not match their checksum")
-            out[begun + k * BLOCK:begun + k * BLOCK + len(have)] = have
+    size = -(-n // max(1, len(blocks)))
+    for k, block in enumerate(blocks):
+        have = _decode_block(block, min(size, n - k * size), n_ids)
+        if zlib.crc32(have.tobytes()).to_bytes(4, "little") != block[:4]:
+            raise ValueError(f"block {k} is damaged: its ids do not match their checksum")
+        out[k * size:k * size + len(have)] = have
     return out

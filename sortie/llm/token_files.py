@@ -26,8 +26,8 @@ from sortie.llm.text import batches, word_encoder
 from sortie.runtime import output_dir
 
 END = bytes(4)
-SEGMENT = range_coder.BLOCK * range_coder.LANES  # ids at which a segment is closed
-DOCS_AT_ONCE = 500
+SEGMENT = range_coder.BLOCK  # ids at which a segment is closed
+DOCS_AT_ONCE = 2000
 
 
 def byte_tokenizer() -> str:
@@ -52,7 +52,7 @@ def write_token_file(docs: DataFrame, path: str, tokenizer: str, id_col: str = "
         size = 0
         for part in batches(parts, DOCS_AT_ONCE):
             schema = pa.schema([("shard", pa.int32()), ("begun", pa.int64()), ("n_ids", pa.int32()), ("total", pa.int64()), ("ids", pa.list_(part.schema.types[0])), ("lengths", pa.list_(pa.int64())), ("blocks", pa.list_(pa.binary()))])
-            for doc, coded in zip(part.column(0).to_pylist(), encoder.encode(part.column(1).to_pylist())):
+            for doc, coded in zip(part.column(0).to_pylist(), encoder.encode(part.column(1))):
                 ids.append(doc)
                 texts.append(coded + END)
                 size += len(texts[-1]) // 4
